@@ -6,9 +6,22 @@ stored tables in ``data_dir``.
 
 from __future__ import annotations
 
-from nestloom.plans import counterparties
+from nestloom.plans import counterparties, credit_file, feed_checks, loans, persons
 
 QUERIES = {
+    # feeds: scanning, parsing and quality
+    "counterparty_line_parse": feed_checks.counterparty_line_parse,
+    "rating_line_parse": feed_checks.rating_line_parse,
+    "person_line_parse": feed_checks.person_line_parse,
+    "knowledge_line_parse": feed_checks.knowledge_line_parse,
+    "interest_line_parse": feed_checks.interest_line_parse,
+    "line_tokenize": feed_checks.line_tokenize,
+    "strict_int_parse": feed_checks.strict_int_parse,
+    "rating_line_counts": feed_checks.rating_line_counts,
+    "feed_line_quarantine": feed_checks.feed_line_quarantine,
+    "feed_strict_check": feed_checks.feed_strict_check,
+    "feed_validation_report": feed_checks.feed_validation_report,
+    # counterparties and ratings
     "counterparty_import_xml": counterparties.counterparty_import_xml,
     "nest_ratings": counterparties.nest_ratings,
     "left_outer_join_grouped": counterparties.left_outer_join_grouped,
@@ -21,4 +34,27 @@ QUERIES = {
     "counterparty_type_conformance": counterparties.counterparty_type_conformance,
     "type_list_xml": counterparties.type_list_xml,
     "rebalance_partitions": counterparties.rebalance_partitions,
+    # persons
+    "person_profiles_nested": persons.person_profiles_nested,
+    "person_profiles_text": persons.person_profiles_text,
+    "person_profiles_bracket_text": persons.person_profiles_bracket_text,
+    "list_to_text": persons.list_to_text,
+    "collect_interests_per_person": persons.collect_interests_per_person,
+    "duplicate_person_ids": persons.duplicate_person_ids,
+    "orphan_person_children": persons.orphan_person_children,
+    "key_equality_by_type": persons.key_equality_by_type,
+    "positional_pick": persons.positional_pick,
+    "schemaless_interest_join": persons.schemaless_interest_join,
+    "schemaless_interest_text": persons.schemaless_interest_text,
+    "schemaless_person_pairs_text": persons.schemaless_person_pairs_text,
+    "token_append_enrichment": persons.token_append_enrichment,
+    # loans and the credit file
+    "nest_drawings_into_loans": loans.nest_drawings_into_loans,
+    "nest_with_combiner": loans.nest_with_combiner,
+    "loan_xml_export": loans.loan_xml_export,
+    "orphan_drawings": loans.orphan_drawings,
+    "repeated_drawing_ids": loans.repeated_drawing_ids,
+    "multi_child_nest": credit_file.multi_child_nest,
+    "default_when_absent": credit_file.default_when_absent,
+    "counterparty_credit_file_xml": credit_file.counterparty_credit_file_xml,
 }

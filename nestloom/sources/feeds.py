@@ -82,6 +82,11 @@ def classify_lines(lines: DataFrame, layout: FeedLayout, line_col: str = "line")
     return with_tokens.withColumn(REASON, _reason(F.col(TOKENS), layout))
 
 
+def valid_lines(lines: DataFrame, layout: FeedLayout, line_col: str = "line") -> DataFrame:
+    """The valid lines with their field list in ``_tokens``, all columns kept."""
+    return classify_lines(lines, layout, line_col).where(F.col(REASON).isNull()).drop(REASON)
+
+
 def field_columns(layout: FeedLayout, tokens: Column | None = None) -> list[Column]:
     """The layout's fields picked from a token list by position."""
     tokens = F.col(TOKENS) if tokens is None else tokens
