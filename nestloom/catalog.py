@@ -34,6 +34,7 @@ QUERIES = {
     "counterparty_type_conformance": counterparties.counterparty_type_conformance,
     "type_list_xml": counterparties.type_list_xml,
     "rebalance_partitions": counterparties.rebalance_partitions,
+    "counterparty_document_xml": counterparties.counterparty_document_xml,
     # persons
     "person_profiles_nested": persons.person_profiles_nested,
     "person_profiles_text": persons.person_profiles_text,

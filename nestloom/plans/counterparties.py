@@ -251,6 +251,41 @@ def type_list_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("domain", F.size("keys").cast("int").alias("n_keys"), xml.alias("xml"))
 
 
+XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
+
+
+def counterparty_document_xml(spark: SparkSession, data_dir: str, records_per_document: int = 10_000) -> DataFrame:
+    """The counterparty XML records wrapped into enveloped documents.
+
+    Each document is ``<?xml ...?><counterparties>...</counterparties>`` on
+    one line and holds the records of one band of ``records_per_document``
+    consecutive line ids, in line id order, so no document grows with the
+    data set and no global ordering is needed.
+    """
+    records = counterparty_import_xml(spark, data_dir).withColumn(
+        "document_no", F.floor(F.col("line_id") / F.lit(records_per_document)).cast("bigint")
+    )
+    grouped = records.groupBy("document_no").agg(
+        F.sort_array(F.collect_list(F.struct("line_id", "xml"))).alias("_records")
+    )
+    body = F.array_join(F.col("_records").getField("xml"), "")
+    return grouped.select(
+        "document_no",
+        F.size("_records").cast("int").alias("n_counterparties"),
+        F.element_at("_records", 1).getField("line_id").alias("first_line_id"),
+        F.element_at("_records", -1).getField("line_id").alias("last_line_id"),
+        F.concat(F.lit(XML_DECLARATION + "<counterparties>"), body, F.lit("</counterparties>")).alias("xml"),
+    )
+
+
+def export_counterparty_documents(spark: SparkSession, data_dir: str, out_dir: str,
+                                  records_per_document: int = 10_000) -> None:
+    """Write each enveloped document into its own file under ``out_dir/document_no=N/``."""
+    docs = counterparty_document_xml(spark, data_dir, records_per_document)
+    (docs.select("document_no", F.col("xml").alias("value")).repartition("document_no")
+         .write.mode("overwrite").partitionBy("document_no").text(out_dir))
+
+
 def rebalance_partitions(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Parsed counterparty records spread evenly over ``partitions`` partitions."""
     return rebalance(counterparty_rows(spark, data_dir), partitions)
