@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nestloom.sources.feeds import FeedLayout, parse_feed
-from nestloom.sources.tables import read_table
+from nestloom.sources.tables import read_table, spread
 
 
 def feed_lines(spark: SparkSession, data_dir: str, layout: FeedLayout) -> DataFrame:
     """The stored line table of a feed: line_id, file_name, line_no, line, received_at."""
-    return read_table(spark, data_dir, layout.name)
+    return spread(read_table(spark, data_dir, layout.name))
 
 
 def parsed_feed(

@@ -94,13 +94,19 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reasons(spark: SparkSession, data_dir: str, layout: FeedLayout) -> DataFrame:
+    """Every line of a feed with its malformation reason (null when valid) and blank flag."""
     lines = feed_lines(spark, data_dir, layout)
+    blank = F.col("line").rlike("^(?:" + _quoted(layout.separator) + ")*\\z")
     return classify_lines(lines, layout).select(
         F.lit(layout.name).alias("feed"), "line_id", "file_name", "line", "received_at",
-        F.col(REASON).alias("reason"),
+        F.col(REASON).alias("reason"), blank.alias("blank"),
     )
 
 
+def _all_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union([_reasons(spark, data_dir, layout) for layout in FEEDS])
+
+
 def rating_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: all, valid and malformed rating lines."""
     r = _reasons(spark, data_dir, RATING)
@@ -113,20 +119,14 @@ def rating_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: would a run that fails on the first malformed line pass, and where would it fail."""
-    frames = []
-    for layout in FEEDS:
-        r = _reasons(spark, data_dir, layout)
-        frames.append(
-            r.groupBy("feed").agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count_if(F.col("reason").isNotNull()).alias("malformed"),
-                F.min(F.when(F.col("reason").isNotNull(), F.col("line_id"))).alias("first_bad_line_id"),
-            )
-        )
-    summary = _union(frames)
+    summary = _all_reasons(spark, data_dir).groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+        F.min(F.when(F.col("reason").isNotNull(), F.col("line_id"))).alias("first_bad_line_id"),
+    )
     # Every feed gets a row, also one without lines.
-    names = summary.sparkSession.createDataFrame([(f.name,) for f in FEEDS], "feed string")
-    joined = names.join(summary, "feed", "left")
+    names = spark.createDataFrame([(f.name,) for f in FEEDS], "feed string")
+    joined = names.join(F.broadcast(summary), "feed", "left")
     return joined.select(
         "feed",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
@@ -140,36 +140,35 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and file: valid, malformed by reason, blank and repeated lines, landing time.
 
     A repeat is a line whose exact text came earlier (smaller line_id) in the
-    same feed. Each distinct text is aggregated once to find where it first
-    occurred, so a text repeated very often costs no more than one row.
+    same feed. Each distinct text is aggregated once to find the file of its
+    first occurrence, so a text repeated very often costs no more than one
+    row; repeats per file are its lines minus the first occurrences in it.
     """
-    frames = []
-    for layout in FEEDS:
-        r = _reasons(spark, data_dir, layout)
-        blank = F.col("line").rlike("^(?:" + _quoted(layout.separator) + ")*\\z")
-        per_file = r.groupBy("feed", "file_name").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("reason").isNull()).alias("valid"),
-            F.count_if(F.col("reason") == TOO_FEW_FIELDS).alias("too_few_fields"),
-            F.count_if(F.col("reason") == BAD_INTEGER).alias("bad_integer"),
-            F.count_if(blank).alias("blank"),
-            F.min("received_at").alias("received_at"),
-        )
-        first_seen = (
-            r.groupBy("line")
-            .agg(F.min(F.struct("line_id", "file_name")).alias("_first"))
-            .groupBy(F.col("_first.file_name").alias("_first_file"))
-            .agg(F.count(F.lit(1)).alias("_firsts"))
-        )
-        joined = per_file.join(first_seen, per_file["file_name"] == first_seen["_first_file"], "left")
-        frames.append(
-            joined.select(
-                "feed", "file_name", "lines", "valid", "too_few_fields", "bad_integer", "blank",
-                (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"),
-                "received_at",
-            )
-        )
-    return _union(frames)
+    r = _all_reasons(spark, data_dir)
+    per_file = r.groupBy("feed", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason") == TOO_FEW_FIELDS).alias("too_few_fields"),
+        F.count_if(F.col("reason") == BAD_INTEGER).alias("bad_integer"),
+        F.count_if(F.col("blank")).alias("blank"),
+        F.min("received_at").alias("received_at"),
+    )
+    first_seen = (
+        r.groupBy("feed", "line")
+        .agg(F.min(F.struct("line_id", "file_name")).alias("_first"))
+        .groupBy(F.col("feed").alias("_feed"), F.col("_first.file_name").alias("_first_file"))
+        .agg(F.count(F.lit(1)).alias("_firsts"))
+    )
+    joined = per_file.join(
+        first_seen,
+        (per_file["feed"] == first_seen["_feed"]) & (per_file["file_name"] == first_seen["_first_file"]),
+        "left",
+    )
+    return joined.select(
+        "feed", "file_name", "lines", "valid", "too_few_fields", "bad_integer", "blank",
+        (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"),
+        "received_at",
+    )
 
 
 def _quoted(separator: str) -> str:
