@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, help_text in (
         ("import-counterparties", "counterparty XML lines (and quarantine)"),
         ("export-counterparty-text", "counterparty text lines"),
+        ("build-profiles", "nested person profiles as a table (and quarantine)"),
         ("export-profiles", "person profile text lines"),
         ("export-loans", "loan XML lines"),
         ("export-credit-file", "three-level credit file XML lines"),
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--data", required=True)
         j.add_argument("--out", required=True)
         j.add_argument("--partitions", type=int)
-        if name == "import-counterparties":
+        if name in ("import-counterparties", "build-profiles", "export-credit-file"):
             j.add_argument("--quarantine")
 
     s = sub.add_parser("stream-import", help="keep the counterparty XML import current as files land")
@@ -69,12 +70,14 @@ def main(argv: list[str] | None = None) -> None:
         counterparties.import_counterparties(spark, args.data, args.out, args.quarantine, args.partitions)
     elif args.command == "export-counterparty-text":
         counterparties.export_counterparty_text(spark, args.data, args.out, args.partitions)
+    elif args.command == "build-profiles":
+        persons.build_person_profiles(spark, args.data, args.out, args.quarantine)
     elif args.command == "export-profiles":
         persons.export_profile_text(spark, args.data, args.out, args.partitions)
     elif args.command == "export-loans":
         loans.export_loan_xml(spark, args.data, args.out, args.partitions)
     elif args.command == "export-credit-file":
-        credit_file.export_credit_file(spark, args.data, args.out, args.partitions)
+        credit_file.export_credit_file(spark, args.data, args.out, args.partitions, args.quarantine)
     elif args.command == "export-documents":
         counterparties.export_counterparty_documents(spark, args.data, args.out)
     elif args.command == "stream-import":

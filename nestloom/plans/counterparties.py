@@ -16,9 +16,9 @@ from nestloom.functions.text import PAREN, record_text
 from nestloom.functions.xml import render_xml, xml_attribute_escape
 from nestloom.operators.nest import group_children, nest
 from nestloom.operators.partitioning import rebalance
-from nestloom.plans.common import feed_lines, parsed_feed
+from nestloom.plans.common import parsed_feed, write_quarantine
 from nestloom.sinks.text import write_lines, write_table
-from nestloom.sources.feeds import COUNTERPARTY, RATING, quarantine
+from nestloom.sources.feeds import COUNTERPARTY, RATING
 from nestloom.sources.tables import read_table
 
 RATING_FIELDS = list(RATING.fields)
@@ -122,15 +122,6 @@ def counterparty_import_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str, layouts) -> DataFrame:
-    """Malformed lines of the given feeds with their reason."""
-    out = None
-    for layout in layouts:
-        q = quarantine(feed_lines(spark, data_dir, layout), layout)
-        out = q if out is None else out.unionByName(q)
-    return out
-
-
 def import_counterparties(
     spark: SparkSession,
     data_dir: str,
@@ -147,7 +138,7 @@ def import_counterparties(
     xml = counterparty_import_xml(spark, data_dir)
     write_lines(xml, "xml", out_dir, partitions=partitions)
     if quarantine_dir:
-        write_table(feed_quarantine(spark, data_dir, (COUNTERPARTY, RATING)), quarantine_dir)
+        write_quarantine(spark, data_dir, (COUNTERPARTY, RATING), quarantine_dir)
 
 
 def counterparty_text_lines(spark: SparkSession, data_dir: str, label: str = "Counterparty",
