@@ -29,6 +29,7 @@ BAD_INTEGER = "bad_integer"
 
 TOKENS = "_tokens"
 REASON = "_reason"
+FIRST_INT = "_first_int"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def tokenize(lines: DataFrame, layout: FeedLayout, line_col: str = "line", into:
 def _reason(tokens: Column, layout: FeedLayout) -> Column:
     reason = F.when(F.size(tokens) < F.lit(layout.width), F.lit(TOO_FEW_FIELDS))
     if layout.int_field is not None:
-        reason = reason.when(strict_int(F.get(tokens, 0)).isNull(), F.lit(BAD_INTEGER))
+        reason = reason.when(F.col(FIRST_INT).isNull(), F.lit(BAD_INTEGER))
     return reason
 
 
@@ -79,12 +80,15 @@ def classify_lines(lines: DataFrame, layout: FeedLayout, line_col: str = "line")
     """
     tokens = split_fields(F.col(line_col), layout.separator)
     with_tokens = lines.withColumn(TOKENS, tokens)
+    if layout.int_field is not None:
+        with_tokens = with_tokens.withColumn(FIRST_INT, strict_int(F.get(F.col(TOKENS), 0)))
     return with_tokens.withColumn(REASON, _reason(F.col(TOKENS), layout))
 
 
 def valid_lines(lines: DataFrame, layout: FeedLayout, line_col: str = "line") -> DataFrame:
     """The valid lines with their field list in ``_tokens``, all columns kept."""
-    return classify_lines(lines, layout, line_col).where(F.col(REASON).isNull()).drop(REASON)
+    classified = classify_lines(lines, layout, line_col).where(F.col(REASON).isNull())
+    return classified.drop(REASON, FIRST_INT) if layout.int_field else classified.drop(REASON)
 
 
 def field_columns(layout: FeedLayout, tokens: Column | None = None) -> list[Column]:
@@ -94,7 +98,7 @@ def field_columns(layout: FeedLayout, tokens: Column | None = None) -> list[Colu
     for i, name in enumerate(layout.fields):
         value = F.get(tokens, i)
         if name == layout.int_field:
-            value = strict_int(value)
+            value = F.col(FIRST_INT) if i == 0 else strict_int(value)
         cols.append(value.alias(name))
     return cols
 
