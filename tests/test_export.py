@@ -177,3 +177,16 @@ def test_write_lines_then_read_back(spark, tmp_path):
     out = str(tmp_path / "o")
     write_lines(df, "line", out, partitions=2)
     assert sorted(r.line for r in read_text_lines(spark, out).collect()) == sorted(["a & b", "  x\t", ""])
+
+
+def test_documents_envelope_every_record_once(spark, cp_data):
+    docs = counterparties.counterparty_document_xml(spark, cp_data, records_per_document=2).collect()
+    assert sorted(d.n_counterparties for d in docs) == [1, 1, 2]
+    seen = []
+    for d in docs:
+        assert d.xml.startswith('<?xml version="1.0" encoding="UTF-8"?><counterparties>')
+        root = ET.fromstring(d.xml.split("?>", 1)[1])
+        assert root.tag == "counterparties" and len(root) == d.n_counterparties <= 2
+        seen.extend(ET.tostring(child, encoding="unicode") for child in root)
+    assert len(seen) == len(EXPECTED_XML)
+    assert sorted(ET.fromstring(x).find("id").text for x in seen) == sorted(EXPECTED_XML)
