@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestloom.llm import context_tree
+from nestloom.llm import context_tree, packing
 from nestloom.sources.tables import read_table
 
 
@@ -23,3 +25,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "bits_per_byte",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens packed into sequences of at most 1024, with the vocabulary in ``TOKENIZER_DIR``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(docs, vocabulary).drop("ids")
