@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from nestloom.session import new_work_dir
 
 #: Bytes of text that a worker turns into arrays at a time; a longer text is taken alone.
 CHUNK_BYTES = 4 << 20
-#: Words whose hashes a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+_BASE = 0x9E3779B97F4A7C15
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_powers = [np.ones(1, np.uint64)] * 2
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -50,19 +50,6 @@ def chunks(texts: list[bytes], size: int = CHUNK_BYTES) -> Iterator[tuple[int, i
         yield start, len(texts)
 
 
-class WordHashes(dict):
-    """Maps a word's bytes to a 63-bit hash, and remembers it."""
-
-    def __missing__(self, word: bytes) -> int:
-        h = self[word] = xxhash.xxh3_64_intdigest(word) >> 1
-        return h
-
-    def of(self, words: Iterable[bytes], count: int = -1) -> np.ndarray:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.int64, count)
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """A well-mixed uint64 for each value (the splitmix64 finaliser)."""
     x = x.astype(np.uint64, copy=True)
@@ -74,22 +61,53 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def shingles(texts: list[bytes], hashes: WordHashes, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+_VALUES = mixed(np.arange(1, 257))
+
+
+def _powers_to(n: int) -> list[np.ndarray]:
+    """The first powers of the base and of its inverse, modulo 2**64; a worker keeps them."""
+    if len(_powers[0]) < n:
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            row = np.full(n + n // 4, base, np.uint64)
+            row[0] = 1
+            _powers[i] = np.multiply.accumulate(row)
+    return _powers
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of all texts, one after another, and how many each text has.
+
+    Words are runs of characters other than blank, tab and line breaks, with
+    A-Z lower-cased. A word's hash is a polynomial in its bytes, so all words
+    are hashed together.
+    """
+    buffer = np.frombuffer((b"\n".join(texts) + b"\n").lower(), np.uint8)
+    blank = _BLANK[buffer]
+    change = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    if not blank[0]:
+        change = np.append(0, change)
+    starts, ends = change[::2], change[1::2]
+    up, down = _powers_to(len(buffer))
+    total = np.cumsum(_VALUES[buffer] * up[: len(buffer)], dtype=np.uint64)
+    before = np.where(starts > 0, total[starts - 1], np.uint64(0))
+    borders = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    sizes = np.diff(np.searchsorted(starts, borders), prepend=0)
+    return mixed((total[ends - 1] - before) * down[starts]), sizes
+
+
+def shingles(texts: list[bytes], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of ``width`` words of all texts, one after another, and how many each text has.
 
-    Words are runs of non-blank characters with A-Z lower-cased. A text of
-    fewer words has one shingle of all its words; one without words has none.
+    A text of fewer words has one shingle of all its words; one without words
+    has none.
     """
-    words = [t.lower().split() for t in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    if not sizes.sum():
-        return np.empty(0, np.uint64), sizes
-    ids = np.concatenate([hashes.of(w, len(w)) for w in words if w]).astype(np.uint64)
+    ids, sizes = word_hashes(texts)
     ends = np.cumsum(sizes)
     left = np.repeat(ends, sizes) - np.arange(len(ids))  # words from here to the end of the text
     code = ids.copy()
     for j in range(1, width):
-        follows = np.flatnonzero(left > j)
-        code[follows] = code[follows] * np.uint64(0x9E3779B97F4A7C15) + ids[follows + j]
-    first = np.repeat(ends - sizes, sizes) == np.arange(len(ids))
-    return mixed(code[(left >= width) | first]), np.where(sizes, np.maximum(sizes - width + 1, 1), 0)
+        code *= np.uint64(_BASE)
+        code[: len(ids) - j] += np.where(left[: len(ids) - j] > j, ids[j:], np.uint64(0))
+    keep = left >= width
+    keep[(ends - sizes)[sizes > 0]] = True
+    return mixed(code[keep]), np.where(sizes, np.maximum(sizes - width + 1, 1), 0)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.llm.common import WordHashes, chunks, stored, texts_of
+from nestloom.llm.common import chunks, stored, texts_of, word_hashes
 
 DEPTH = 5
 #: At most so many words, and so many byte runs, are held by every worker.
@@ -50,6 +50,7 @@ class Model:
 def _runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The byte run that ends at each byte of each text, as a number, and the length of each text with its end."""
     start = b"\n" * depth
+    texts = [b" ".join(t.lower().split()) for t in texts]
     buffer = np.frombuffer(start + start.join(t + b"\n" for t in texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     run = np.zeros(len(buffer) - depth, np.int64)
@@ -62,6 +63,11 @@ def _runs(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return run[own], sizes
 
 
+def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    keys, sizes = word_hashes(texts)
+    return (keys >> np.uint64(1)).astype(np.int64), sizes
+
+
 class _Counts:
     """Sums counts by key until there are many."""
 
@@ -98,16 +104,15 @@ class _Counts:
 
 def _counter(depth: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, words, runs = WordHashes(), _Counts(True), _Counts(False)
+        words, runs = _Counts(True), _Counts(False)
         for batch in batches:
             texts, learn = texts_of(batch["text"]), np.array(batch["learn"].to_pylist(), bool)
             for a, b in chunks(texts):
-                split = [t.lower().split() for t in texts[a:b]]
-                keys, sizes = _runs([b" ".join(w) for w in split], depth)
+                keys, sizes = _runs(texts[a:b], depth)
                 yield from runs.add(keys, np.repeat(learn[a:b], sizes))
-                taught = [w for w, x in zip(split, learn[a:b]) if x and w]
+                taught = [t for t, x in zip(texts[a:b], learn[a:b]) if x]
                 if taught:
-                    keys = np.concatenate([hashes.of(w, len(w)) for w in taught])
+                    keys = _word_keys(taught)[0]
                     yield from words.add(keys, np.ones(len(keys), bool))
         yield from words.hand_on()
         yield from runs.hand_on()
@@ -246,16 +251,14 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
     depth, ends, total = model.depth, model.ends, math.log10(model.tokens + model.distinct + 1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known_words, known_runs = WordHashes(), word_table.value, run_table.value
+        known_words, known_runs = word_table.value, run_table.value
         for batch in batches:
             texts, rows = texts_of(batch["text"]), batch["row"].to_numpy()
             for a, b in chunks(texts):
-                split = [t.lower().split() for t in texts[a:b]]
-                n = np.fromiter(map(len, split), np.int64, b - a)
+                words, n = _word_keys(texts[a:b])
                 of = np.repeat(np.arange(b - a), n)
-                words = np.concatenate([hashes.of(w, len(w)) for w in split if w] or [np.empty(0, np.int64)])
                 count, there = known_words.find(words)
-                keys, sizes = _runs([b" ".join(w) for w in split], depth)
+                keys, sizes = _runs(texts[a:b], depth)
                 code, coded = known_runs.find(keys)
                 at = np.repeat(np.arange(b - a), sizes)
                 base = np.bincount(of, np.where(there, np.log10(count + 1) - total, 0), b - a) + (math.log10(ends + 1) - total)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestloom.llm import context_tree, packing
+from nestloom.llm import context_tree, dart_minhash, languages, licenses, mixing, neighbours, packing, paragraphs, pseudonyms, sketches
 from nestloom.sources.tables import read_table
 
 
@@ -32,3 +32,89 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack(docs, vocabulary).drop("ids")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3, ... in the order of their names."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())
+    mixed = mixing.mix(docs, (F.row_number().over(by_name) - 1) % 3 + 1)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "finish")
+
+
+def _with_next(docs: DataFrame, *columns: str, rows: int = 2000) -> DataFrame:
+    """Adds ``next_<column>`` of the document with the next lower id; the lowest is followed by the highest.
+
+    Ids are cut into ranges of about ``rows`` documents. The first document of
+    a range also goes to the end of the range before it, so each range finds
+    all its neighbours and the texts are shuffled once.
+    """
+    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    if not n:
+        return docs.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
+    width = max(1, -(-(high - low + 1) * rows // n))
+    part = F.floor((F.col("doc_id") - low) / F.lit(width))
+    first = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id"))
+    after = Window.orderBy("part")
+    first = first.select("doc_id", F.coalesce(F.lead("part").over(after), F.lit(0)).alias("also"))
+    placed = docs.join(first, "doc_id", "left").withColumn("place", F.explode(F.array_compact(F.array(
+        F.struct(part.alias("part"), F.lit(False).alias("guest")), F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("part"), F.lit(True).alias("guest")))
+    ))))
+    order = Window.partitionBy("place.part").orderBy("place.guest", F.desc("doc_id"))
+    found = placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
+    return found.where(~F.col("place.guest")).drop("place", "also")
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text, whose second half is the start of the next document."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", text.alias("text"))
+    found = _with_next(docs.withColumn("sketch", sketches.sketch(F.col("text"))), "text", "sketch")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
+    found = found.withColumn("edited", edited).withColumn("edited_sketch", sketches.sketch(F.col("edited")))
+
+    def likeness(other: str, other_text: str) -> Column:
+        return F.when(F.col("text") == F.col(other_text), 1.0).otherwise(sketches.containment(F.col("sketch"), F.col(other)))
+
+    return found.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        likeness("edited_sketch", "edited").alias("near_edited"), likeness("next_sketch", "next_text").alias("near_next"),
+    )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "demonstration key") -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymize(docs, key)
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paragraphs that several documents share, with the one of each class that stays."""
+    return paragraphs.repeated_paragraphs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicates and whether it is the one to keep."""
+    return dart_minhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from the labels of three of four folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    found = languages.label(docs, languages.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence statements of all documents with their licence families."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan(docs, licenses.train(docs))
