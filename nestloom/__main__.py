@@ -6,7 +6,7 @@ Examples::
     python -m nestloom query nest_ratings --data /data/credit --out /out/nested
     python -m nestloom import-counterparties --data /data/credit --out /out/xml --quarantine /out/bad
     python -m nestloom stream-import --counterparties /landing/cp --ratings /landing/rating \\
-        --state /shared/state --checkpoint /shared/ckpt --continuous 1 minute
+        --state /shared/state --checkpoint /shared/ckpt --continuous '1 minute'
 """
 
 from __future__ import annotations

@@ -171,7 +171,8 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     and ignoring case, the usual cause of such a miss.
     """
     ratings = rating_rows(spark, data_dir, keep=("line_id", "file_name"))
-    ids = counterparty_rows(spark, data_dir).select(F.col("id")).distinct()
+    # Not made distinct first: Spark can then split the partition of a hot id.
+    ids = counterparty_rows(spark, data_dir).select("id")
     orphans = ratings.join(ids, ratings["counterpartyId"] == ids["id"], "left_anti")
     near_ids = ids.select(_loose_key(F.col("id")).alias("loose")).distinct()
     with_loose = orphans.withColumn("_loose", _loose_key(F.col("counterpartyId")))

@@ -19,19 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     built on top.
     """
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it arrives in fewer splits.
-
-    A table stored as one small file (or one row group) is read by a single
-    task, and so is every per-row step fused into that scan. When the scan
-    has fewer partitions than the session's default parallelism, a round
-    robin repartition lets the parsing and rendering run on all cores. A
-    large input already has many splits and is left alone. The check reads
-    only the plan, never the data.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
