@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     labels = near.similar(items, runs_of, threshold)
     classes = signed.join(labels, "content", "left").select("id", F.coalesce("label", "content").alias("class"))
-    found = classes.persist()
+    found = stored(classes, "classes")
     named = found.where("class is not null").groupBy("class").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     alone = found.where("class is null").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return found.join(named, "class").select("id", "class_id", "class_size").union(alone).select(

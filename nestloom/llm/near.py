@@ -31,16 +31,16 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``label``, the smallest node that it is linked with over any way, for each node of ``links`` (a, b).
 
     Every node takes the smallest label among its neighbours until no label
-    changes; as leaders link their whole group, ways are short. Results of a
-    step are persisted; what a lost executor held of them is worked out again.
+    changes; as leaders link their whole group, ways are short. Each step's
+    result is stored, so plans stay small and a lost executor loses nothing.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").persist()
-    labels = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label")).persist()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct(), "links")
+    labels = stored(both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label")), "labels")
     total = F.sum(F.col("label").cast("decimal(38,0)"))
     before, now = None, labels.agg(total).first()[0]
     while now != before:
         of = labels.toDF("other", "label")
-        labels = both.join(of, "other").groupBy("node").agg(F.min("label").alias("label")).persist()
+        labels = stored(both.join(of, "other").groupBy("node").agg(F.min("label").alias("label")), "labels")
         before, now = now, labels.agg(total).first()[0]
     return labels
 
@@ -75,10 +75,11 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
         pairs = led.select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct()
         pairs = pairs.join(runs.toDF("b", "runs"), "b").join(runs.toDF("a", "other"), "a")
         common = F.size(F.array_intersect("runs", "other"))
-        new = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9).select("a", "b").persist()
+        alike = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9)
+        new = stored(alike.select("a", "b"), "links")
         if new.isEmpty():
             break
-        labels = components(new if labels is None else labels.toDF("a", "b").union(new)).toDF("content", "label").persist()
+        labels = components(new if labels is None else labels.toDF("a", "b").union(new)).toDF("content", "label")
     return items.select("content", F.col("content").alias("label")).limit(0) if labels is None else labels
 
 
