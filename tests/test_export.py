@@ -90,11 +90,11 @@ def test_quarantine_table_written_with_the_import(spark, tmp_path):
 def test_type_list_document(spark, tmp_path):
     data = make_data_dir(spark, str(tmp_path), counterparty_types=[("Bank", "credit.PartyType", 2),
                                                                    ("n/a", "credit.PartyType", 1),
-                                                                   ('A&"B"', "credit.PartyType", 3)])
+                                                                   ('A&"B">', "credit.PartyType", 3)])
     row = counterparties.type_list_xml(spark, data).first()
     assert row.n_keys == 3
     assert row.xml == ('<?xml version="1.0" encoding="UTF-8"?><enums domain="credit.PartyType"><enum key="n/a"></enum>'
-                       '<enum key="Bank"></enum><enum key="A&amp;&quot;B&quot;"></enum></enums>')
+                       '<enum key="Bank"></enum><enum key="A&amp;&quot;B&quot;>"></enum></enums>')
 
 
 def _money(amount, currency):
