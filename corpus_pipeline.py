@@ -16,17 +16,26 @@ from nestloom.llm.common import stored
 from nestloom.sources.tables import read_table
 
 
+#: What tells rows apart, as ids may be null or repeat. Rows that agree in all of these are one document repeated.
+_SAME = ["__row", "doc_id", "source", "text"]
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("__row", F.xxhash64("doc_id", "source", "text"))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents without any language (null texts and those without letters); set ``lang`` to the one found."""
-    found = languages.label(docs, languages.train(docs)).select("doc_id", "lang_pred").where("lang_pred != 'und'")
-    kept = docs.join(found, "doc_id")
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = languages.label(whole, languages.train(docs), "doc").where("lang_pred != 'und'")
+    return found.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
-    kept = dart_minhash.near_duplicates(docs).where("keep").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each class of near-duplicates, and one of each repeated row."""
+    rows = _numbered(docs)
+    kept = dart_minhash.near_duplicates(rows, "__row").where("keep").select("__row")
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(_SAME).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +47,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to weights of 1, 2, 3, 1, 2, 3, ... in the order of their names; a document can come up to three times."""
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    taken = mixing.mix(docs, (F.row_number().over(by_name) - 1) % 3 + 1).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = _numbered(docs)
+    taken = mixing.mix(rows, (F.row_number().over(by_name) - 1) % 3 + 1, "__row").where("copies > 0")
+    taken = taken.groupBy("__row").agg(F.sum("copies").cast("int").alias("copies"))
+    repeated = rows.join(taken, "__row").dropDuplicates(_SAME).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

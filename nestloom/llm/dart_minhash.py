@@ -94,6 +94,8 @@ def _signer(count: int, rows: int):
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # where an id repeats, only the wanted text counts
+        batch = batch.filter(pa.array([_content(t) == c for t, c in zip(texts_of(batch["text"]), batch["content"].to_pylist())], pa.bool_()))
         texts = texts_of(batch["text"])
         for a, b in chunks(texts):
             codes, sizes = shingles(texts[a:b])

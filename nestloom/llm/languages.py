@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: About so many labelled texts of each language are learnt from.
 SAMPLE = 3000
@@ -170,6 +171,7 @@ def _ranges(texts: list[str], size: int) -> Iterator[tuple[int, int]]:
 def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: the id, ``lang_pred``, ``score`` and ``spans``.
 
+    ``doc_id`` may name a column of any type, also a struct of the whole row.
     ``lang_pred`` is the language with most letters and ``score`` its share of
     all letters; ``und`` and 0 if the text is null, has no letter, or nothing
     was learnt. ``spans`` lists the text's stretches in one language: ``lang``,
@@ -204,5 +206,5 @@ def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
                 })
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<lang:string,start:long,words:long>>"
-    return rows.mapInArrow(find, schema).withColumnRenamed("id", doc_id)
+    added = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:long,words:long>>")
+    return rows.mapInArrow(find, StructType([rows.schema["id"], *added])).withColumnRenamed("id", doc_id)

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nestloom.llm import common, context_tree, dart_minhash, languages, licenses, mixing, near, neighbours, packing, paragraphs, pseudonyms, queries, sketches
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -228,3 +229,33 @@ def test_edited_texts_take_the_next_document(spark, rows, tmp_path):
         half = len(texts[a]) // 2
         edited = texts[a][: len(texts[a]) - half] + texts[b][:half]
         assert found[a]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and found[a]["n_chars"] == len(texts[a])
+
+
+def test_stages_keep_rows_whose_ids_are_null_or_repeat(spark):
+    rng = random.Random(8)
+    texts = [words(rng, 60) for _ in range(8)]
+    rows = [(i, t, "xx", "a", None, "more") for i, t in enumerate(texts[:4])]
+    rows += [rows[0], rows[0], (1, texts[4], None, None, 1, None), (None, texts[5], "xx", "b", 2, ""), (None, texts[6], None, None, None, None)]
+    rows += [(9, texts[2] + " end", "xx", "b", 0, ""), (10, None, "xx", "a", 0, ""), (11, "12 !", "xx", "a", 0, "")]
+    docs = spark.createDataFrame(rows, DOCS + ", row string")
+    stages = dict(corpus_pipeline.STAGES)
+
+    def after(name, docs):
+        found = stages[name](spark, docs, "")
+        assert found.columns == docs.columns
+        return spark.createDataFrame(found.collect(), docs.schema)
+
+    named = after("language identification", docs)
+    assert sorted(r["text"] for r in named.collect()) == sorted(r[1] for r in rows[:-2])
+    assert {r["lang"] for r in named.collect()} == {"xx"}
+    single = after("near-duplicate removal", named)
+    left = sorted(r["text"].removesuffix(" end") for r in single.collect())
+    assert left == sorted(texts[:7])
+    cleaned = after("personal data", named)
+    assert cleaned.count() == named.count()
+    mixed = stages["source mix"](spark, cleaned, "")
+    size = cleaned.agg(F.sum(F.size(F.split("text", " ")))).first()[0]
+    assert abs(mixed.agg(F.sum(F.size(F.split("text", " ")))).first()[0] - size) <= 3 * 61
+    assert stages["packing"](spark, single, "").where("start = 0").count() == 7
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), "").count() == 0
