@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,24 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return new_work_dir(spark, purpose)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to shared storage and read back, so later steps neither recompute it nor need its lineage."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+@contextmanager
+def passing(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder for tables that are needed for a while only; it goes at the end."""
+    path = work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """``df`` written once to shared storage and read back, so later steps neither recompute it nor need its lineage.
+
+    It gets a folder of its own, or one named ``purpose`` in ``folder``.
+    """
+    path = f"{folder}/{purpose}" if folder else work_dir(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

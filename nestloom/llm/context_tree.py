@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.llm.common import chunks, stored, texts_of, word_hashes
+from nestloom.llm.common import chunks, passing, stored, texts_of, word_hashes
 
 DEPTH = 5
 #: At most so many words, and so many byte runs, are held by every worker.
@@ -139,8 +139,8 @@ def _bits(runs: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _weighted(runs: DataFrame, depth: int) -> DataFrame:
-    """The log10 probability of each run's last byte, mixed over all depths."""
+def _weighted(runs: DataFrame, depth: int, folder: str) -> DataFrame:
+    """The log10 probability of each run's last byte, mixed over all depths; the tree's levels are kept in ``folder``."""
     zeros, ones = F.col("zeros"), F.col("ones")
     below = _bits(runs, "n").select("node", (F.col("n") * (1 - F.col("bit"))).alias("zeros"), (F.col("n") * F.col("bit")).alias("ones"), F.lit(0.0).alias("weight"))
     levels = []
@@ -154,7 +154,7 @@ def _weighted(runs: DataFrame, depth: int) -> DataFrame:
             top = F.greatest("own", "children")
             level = level.withColumn("weight", top + F.log(F.exp(F.col("own") - top) + F.exp(F.col("children") - top)) - math.log(2))
         stop = F.lit(1.0) if d == depth else F.exp(F.col("own") - math.log(2) - F.col("weight"))
-        level = stored(level.select("node", "zeros", "ones", "weight", stop.alias("stop")), "tree-level")
+        level = stored(level.select("node", "zeros", "ones", "weight", stop.alias("stop")), f"level-{d}", folder)
         levels.insert(0, level)
         below = level.withColumn("node", F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1)))  # without the farthest byte
     one, seen = (ones + 0.5) / (zeros + ones + 1), (zeros + ones) > 0
@@ -169,8 +169,13 @@ def _weighted(runs: DataFrame, depth: int) -> DataFrame:
             F.when(seen, F.col("o") * (1 - F.col("stop"))).otherwise(F.col("o")).alias("open"),
             F.when(seen, F.col("m") + F.col("o") * one).otherwise(F.col("f")).alias("final"),
         )
-    chance = F.when(F.col("bit") == 1, F.col("final")).otherwise(1 - F.col("final"))
-    return _bits(runs, "n").join(path.select("node", "final"), "node").groupBy("key", "n").agg(F.sum(F.log10(chance)).alias("code"))
+    # a context has at most 255 nodes, so each run finds its eight decisions in one row
+    context = lambda name: F.shiftright(name, 8).alias("context")
+    entry = F.struct(F.col("node").bitwiseAND(F.lit(255)), "final")
+    nodes = path.select(context("node"), "node", "final").repartition("context").groupBy("context").agg(F.map_from_entries(F.collect_list(entry)).alias("chances"))
+    code = F.expr("""aggregate(sequence(0, 7), 0D, (sum, j) -> sum + log10(abs(
+        1 - ((key >> (7 - j)) & 1) - element_at(chances, (1L << j) | ((key & 255) >> (8 - j))))))""")
+    return runs.select(context("key"), "key", "n").join(nodes, "context").select("key", "n", code.alias("code"))
 
 
 def train(docs: DataFrame, text: str = "text", learn: Column | None = None, depth: int = DEPTH) -> Model:
@@ -190,7 +195,8 @@ def train(docs: DataFrame, text: str = "text", learn: Column | None = None, dept
     ends = rows.where("learn").count()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     positions = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    coded = stored(_weighted(runs, depth), "run-codes")
+    with passing(docs.sparkSession, "tree") as folder:
+        coded = stored(_weighted(runs, depth, folder), "run-codes")
     return Model(depth, words, coded, ends, tokens + ends, distinct + (ends > 0), positions)
 
 
