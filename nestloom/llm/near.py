@@ -1,9 +1,12 @@
 """Finds classes of similar texts from band collisions, without comparing all pairs of a group.
 
-Distinct contents are known by a 63-bit hash. In every bucket one content leads
-and the others are compared with it alone, by the exact Jaccard similarity of
-their word runs. Links make components; buckets that still hold several classes
-get another leader, until a whole round finds no further link.
+Distinct contents are known by a 63-bit hash. In every bucket a few contents
+lead and the others are compared with them alone, by the exact Jaccard
+similarity of their word runs. Links make components. A passage that many texts
+share brings different classes into one bucket; the contents of such buckets are
+grouped anew by their rarest runs, which only texts of one class share. Groups
+that still hold several classes get other leaders, until a whole round finds no
+further link.
 """
 
 from __future__ import annotations
@@ -45,6 +48,28 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def rare_runs(runs: DataFrame, threshold: float) -> DataFrame:
+    """``bucket`` and ``content``: each content under so many of its rarest runs that similar contents share one of them.
+
+    A content with n runs has at least ``threshold * n`` of them in common with
+    any similar one. So the first common run, from rare to frequent, comes no
+    later than the others allow. A content with too many runs of its own is
+    similar to none and gets no row.
+    """
+    each = runs.select("content", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    # stored, so that Spark can split the join where a run is very frequent
+    seen = stored(each.groupBy("run").agg(F.count("*").alias("held_by")).where("held_by > 1"), "run-counts")
+    common = each.join(seen, "run").groupBy("content", "n").agg(F.sort_array(F.collect_list(F.struct("held_by", "run"))).alias("rarest"))
+    first = F.size("rarest") + 1 - F.ceil(F.lit(threshold) * F.col("n") - 1e-9).cast("int")
+    return common.where(first > 0).select(F.explode(F.slice("rarest", F.lit(1), first)).alias("rare"), "content").select(F.col("rare.run").alias("bucket"), "content")
+
+
+def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return groups.select("bucket", "content", F.col("content").alias("label"))
+    return groups.join(labels, "content", "left").select("bucket", "content", F.coalesce("label", "content").alias("label"))
+
+
 def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """``content`` and ``label`` for each content that is similar to another; contents without a link are left out.
 
@@ -57,29 +82,32 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
     full = each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = stored(each.join(full, "bucket"), "buckets")
     runs = stored(runs_of(shared.select("content", "at").distinct()), "runs")
-    labels = None
+    groups, labels = shared, None
     for turn in count():
-        now = shared.select("bucket", "content")
-        if labels is None:
-            now = now.withColumn("label", F.col("content"))
-        else:
-            now = now.join(labels, "content", "left").select("bucket", "content", F.coalesce("label", "content").alias("label"))
+        if turn == 1:
+            now = _labelled(groups, labels)
+            several = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            left = now.join(several, "bucket", "left_semi").select("content").distinct()
+            groups = stored(rare_runs(runs.join(left, "content", "left_semi"), threshold), "rare-runs")
+        now = _labelled(groups, labels)
         # the first of a bucket leads it, in other orders each time
-        masks = [(k * 0x5851F42D4C957F2D) & ((1 << 63) - 1) for k in ((0, 1) if turn == 0 else (turn + 1,))]
+        masks = [(k * 0x5851F42D4C957F2D) & ((1 << 63) - 1) for k in (2 * turn, 2 * turn + 1)]
         leaders = [F.min(F.col("content").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
         first = now.groupBy("bucket").agg(F.array(*leaders).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
         first = first.where("low < high").select("bucket", F.explode("leaders").alias("leader"))
         led = now.join(first, "bucket").where("content != leader")
         if labels is not None:
+            led = led.select("leader", "content", "label").distinct()
             led = led.join(labels.toDF("leader", "led_by"), "leader", "left").where(F.coalesce("led_by", "leader") != F.col("label"))
         pairs = led.select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct()
         pairs = pairs.join(runs.toDF("b", "runs"), "b").join(runs.toDF("a", "other"), "a")
         common = F.size(F.array_intersect("runs", "other"))
         alike = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9)
         new = stored(alike.select("a", "b"), "links")
-        if new.isEmpty():
+        if not new.isEmpty():
+            labels = components(new if labels is None else labels.toDF("a", "b").union(new)).toDF("content", "label")
+        elif turn:
             break
-        labels = components(new if labels is None else labels.toDF("a", "b").union(new)).toDF("content", "label")
     return items.select("content", F.col("content").alias("label")).limit(0) if labels is None else labels
 
 
