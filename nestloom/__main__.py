@@ -5,6 +5,9 @@ Examples::
     python -m nestloom query counterparty_import_xml --data /data/credit --show 5
     python -m nestloom query nest_ratings --data /data/credit --out /out/nested
     python -m nestloom import-counterparties --data /data/credit --out /out/xml --quarantine /out/bad
+    python -m nestloom import-files --counterparties /feeds/cp --ratings /feeds/rating --out /out/xml --quarantine /out/bad
+    python -m nestloom profile-files --persons /feeds/person --knowledge /feeds/knowledge --interests /feeds/interest \\
+        --out /out/profiles --quarantine /out/bad
     python -m nestloom stream-import --counterparties /landing/cp --ratings /landing/rating \\
         --state /shared/state --checkpoint /shared/ckpt --continuous '1 minute'
 """
@@ -16,7 +19,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from nestloom.catalog import QUERIES
-from nestloom.plans import counterparties, credit_file, loans, persons
+from nestloom.plans import counterparties, credit_file, from_files, loans, persons
 from nestloom.sinks.text import write_table
 from nestloom.streaming import start_incremental_import
 
@@ -47,6 +50,14 @@ def _parser() -> argparse.ArgumentParser:
         if name in ("import-counterparties", "build-profiles", "export-credit-file"):
             j.add_argument("--quarantine")
 
+    for name, help_text, feeds in (
+        ("import-files", "counterparty XML lines from folders of text files", ("--counterparties", "--ratings")),
+        ("profile-files", "person profile text lines from folders of text files", ("--persons", "--knowledge", "--interests")),
+    ):
+        j = sub.add_parser(name, help=f"write {help_text}")
+        for option in (*feeds, "--out", "--quarantine"):
+            j.add_argument(option, required=True)
+
     s = sub.add_parser("stream-import", help="keep the counterparty XML import current as files land")
     s.add_argument("--counterparties", required=True)
     s.add_argument("--ratings", required=True)
@@ -80,6 +91,10 @@ def main(argv: list[str] | None = None) -> None:
         credit_file.export_credit_file(spark, args.data, args.out, args.partitions, args.quarantine)
     elif args.command == "export-documents":
         counterparties.export_counterparty_documents(spark, args.data, args.out)
+    elif args.command == "import-files":
+        from_files.import_counterparties(spark, args.counterparties, args.ratings, args.out, args.quarantine)
+    elif args.command == "profile-files":
+        from_files.export_profiles(spark, args.persons, args.knowledge, args.interests, args.out, args.quarantine)
     elif args.command == "stream-import":
         query = start_incremental_import(
             spark, args.counterparties, args.ratings, args.state, args.checkpoint,

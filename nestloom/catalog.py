@@ -6,7 +6,7 @@ stored tables in ``data_dir``.
 
 from __future__ import annotations
 
-from nestloom.plans import counterparties, credit_file, feed_checks, loans, persons
+from nestloom.plans import counterparties, credit_file, deliveries, feed_checks, loans, persons, ratings
 
 QUERIES = {
     # feeds: scanning, parsing and quality
@@ -58,4 +58,12 @@ QUERIES = {
     "multi_child_nest": credit_file.multi_child_nest,
     "default_when_absent": credit_file.default_when_absent,
     "counterparty_credit_file_xml": credit_file.counterparty_credit_file_xml,
+    "counterparty_exposure": loans.counterparty_exposure,
+    # ratings and deliveries over time
+    "rating_validity_overlaps": ratings.rating_validity_overlaps,
+    "loan_ratings_at_start": ratings.loan_ratings_at_start,
+    "rating_migrations": ratings.rating_migrations,
+    "counterparty_history": deliveries.counterparty_history,
+    "counterparty_export_diff": deliveries.counterparty_export_diff,
+    "late_feed_files": deliveries.late_feed_files,
 }

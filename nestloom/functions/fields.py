@@ -13,6 +13,10 @@ _REGEX_SPECIAL = set(".$|()[]{}^?*+\\")
 # An optional sign followed by ASCII digits only, up to the end of the text.
 _STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Days as yyyy-MM-dd or dd.MM.yyyy; there is no year 0.
+_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DOTTED_DAY = r"^[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
+
 
 def separator_regex(separator: str) -> str:
     """Return a Java regex matching ``separator`` literally.
@@ -56,3 +60,10 @@ def strict_int(token: Column | str) -> Column:
     """
     token = as_col(token)
     return F.when(token.rlike(_STRICT_INT_PATTERN), token.try_cast("int"))
+
+
+def strict_date(token: Column | str) -> Column:
+    """Parse ``token`` as an existing day written exactly ``yyyy-MM-dd`` or ``dd.MM.yyyy``, else null."""
+    token = as_col(token)
+    iso = F.concat_ws("-", F.substring(token, 7, 4), F.substring(token, 4, 2), F.substring(token, 1, 2))
+    return F.when(token.rlike(_ISO_DAY), token.try_cast("date")).when(token.rlike(_DOTTED_DAY), iso.try_cast("date"))

@@ -125,14 +125,14 @@ def parse_feed(
 def quarantine(
     lines: DataFrame,
     layout: FeedLayout,
-    key: str = "line_id",
+    keep: Sequence[str] = ("line_id",),
     line_col: str = "line",
 ) -> DataFrame:
-    """Malformed lines as ``(feed, line_id, reason, line)``, the text unchanged."""
+    """Malformed lines as ``feed``, the ``keep`` columns, ``reason`` and ``line``, the text unchanged."""
     classified = classify_lines(lines, layout, line_col)
     return classified.where(F.col(REASON).isNotNull()).select(
         F.lit(layout.name).alias("feed"),
-        F.col(key).alias("line_id"),
+        *keep,
         F.col(REASON).alias("reason"),
         F.col(line_col).alias("line"),
     )
