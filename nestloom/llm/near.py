@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from nestloom.llm.common import stored
 
+#: So many contents lead each group of rare runs in a turn.
+LEADERS = 8
+
 
 def bands(threshold: float, coordinates: int, recall: float) -> tuple[int, int]:
     """The most selective (bands, rows in each) that bring pairs at the threshold together with this probability."""
@@ -90,9 +93,10 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
             left = now.join(several, "bucket", "left_semi").select("content").distinct()
             groups = stored(rare_runs(runs.join(left, "content", "left_semi"), threshold), "rare-runs")
         now = _labelled(groups, labels)
-        # the first of a bucket leads it, in other orders each time
-        masks = [(k * 0x5851F42D4C957F2D) & ((1 << 63) - 1) for k in (2 * turn, 2 * turn + 1)]
-        leaders = [F.min(F.col("content").bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in masks]
+        # bands share their leaders, which saves comparisons; groups of rare runs have their own, so a content meets many
+        by = ["content", "bucket"] if turn else ["content"]
+        orders = [F.struct(F.xxhash64(F.lit(turn), F.lit(k), *by), "content") for k in range(LEADERS if turn else 2)]
+        leaders = [F.min(order)["content"] for order in orders]
         first = now.groupBy("bucket").agg(F.array(*leaders).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
         first = first.where("low < high").select("bucket", F.explode("leaders").alias("leader"))
         led = now.join(first, "bucket").where("content != leader")
