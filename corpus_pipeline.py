@@ -25,10 +25,15 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without any language (null texts and those without letters); set ``lang`` to the one found."""
+    """Leave out null texts and those without letters; set ``lang`` to the language found.
+
+    Where no document has both a text and a language to learn from, ``lang`` stays as it is.
+    """
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = languages.label(whole, languages.train(docs), "doc").where("lang_pred != 'und'")
-    return found.select("doc.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = languages.label(whole, languages.train(docs), "doc")
+    named = F.col("score") > 0
+    kept = found.where(named | F.col("doc.text").rlike(r"\p{L}")).select("doc.*", F.when(named, F.col("lang_pred")).alias("__found"))
+    return kept.withColumn("lang", F.coalesce("__found", "lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

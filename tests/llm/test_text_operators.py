@@ -259,3 +259,9 @@ def test_stages_keep_rows_whose_ids_are_null_or_repeat(spark):
     assert stages["packing"](spark, single, "").where("start = 0").count() == 7
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_a_corpus_without_languages_is_kept(spark):
+    rows = [(1, "some text", None, "a", 0), (2, "другой текст", None, "a", 0), (3, None, None, "a", 0), (4, "12 !", None, "a", 0), (5, None, "xx", "a", 0)]
+    found = dict(corpus_pipeline.STAGES)["language identification"](spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == [(1, None), (2, None)]
