@@ -26,6 +26,8 @@ FORMATS = {"email": EMAIL, "secret": HEX_SECRET, "phone": PHONE, "address": ADDR
 _ANY = "|".join(FORMATS.values())
 #: Dates are permuted among the 250 * 292 days from 1900-01-01 to 2099-11-12.
 _DAYS = (250, 292)
+#: Dates written month first are permuted among the 220 * 201 days after the 12th from 1900-01-13 to 2099-11-20.
+_LATE_DAYS = (220, 201)
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, tweak: Column) -> Column:
@@ -111,6 +113,32 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(part, lambda p: p < 256), _bound(done, shown)).otherwise(value)
 
 
+def _late_days_before(month: Column) -> Column:
+    """How many days after the 12th of a month lie between 1900-01-01 and a month, counted from 0 for January 1900."""
+    first = F.lit("1900-01-01").cast("date")
+    return F.datediff(F.add_months(first, month.cast("int")), first) - 12 * month
+
+
+def _month_first(value: Column, key: str) -> Column:
+    """The pseudonym of a date like 12/25/1980: another one after the 12th, so that it can't be read day first either."""
+    part = lambda at, n: F.substring(value, at, n).cast("int")
+    valid = F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 1, 2), F.substring(value, 4, 2)).try_cast("date").isNotNull()
+    place = _late_days_before((part(7, 4) - 1900) * 12 + part(1, 2) - 1) + part(4, 2) - 13
+    size = _LATE_DAYS[0] * _LATE_DAYS[1]
+    done = feistel(F.floor(place / _LATE_DAYS[1]), place % _LATE_DAYS[1], F.lit(_LATE_DAYS[0]), F.lit(_LATE_DAYS[1]), key, F.lit("date|month first"))
+
+    def shown(at: Column) -> Column:
+        # 2400 months have 44249 such days; the month by their mean is off by one at most
+        near = F.floor(at * 2400 / 44249)
+        month = near - 1 + (at >= _late_days_before(near)).cast("int") + (at >= _late_days_before(near + 1)).cast("int")
+        return _bound(month, lambda m: F.concat_ws(
+            "/", F.lpad((m % 12 + 1).cast("string"), 2, "0"), (at - _late_days_before(m) + 13).cast("string"), (F.floor(m / 12) + 1900).cast("string")
+        ))
+
+    new = _bound(_bound(done, lambda d: d["l"] * _LATE_DAYS[1] + d["r"]), shown)
+    return F.when(valid & (part(4, 2) > 12) & (place >= 0) & (place < size), new).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
     form = F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("/"), "dd/MM/yyyy").otherwise("dd.MM.yyyy")
     iso = F.when(value.contains("-"), value).otherwise(F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
@@ -121,7 +149,8 @@ def _date(value: Column, key: str) -> Column:
     in_form = lambda t: F.when(form == "yyyy-MM-dd", t).otherwise(
         F.concat(F.substring(t, 9, 2), F.substring(value, 3, 1), F.substring(t, 6, 2), F.substring(value, 3, 1), F.substring(t, 1, 4))
     )
-    return F.when((day >= 0) & (day < size), _bound(_bound(done, new), in_form)).otherwise(value)
+    day_first = F.when((day >= 0) & (day < size), _bound(_bound(done, new), in_form))
+    return day_first.when(value.contains("/") & day.isNull(), _month_first(value, key)).otherwise(value)
 
 
 def _social(value: Column, key: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import hashlib
 import itertools
 import math
@@ -188,6 +189,18 @@ def test_pseudonyms_keep_form_and_link(spark):
     assert found[3].startswith("+1 (") and found[6].endswith("@mail.example.com")
 
 
+def test_dates_written_month_first(spark):
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(i) for i in range(74_000)]
+    late = {d.strftime("%m/%d/%Y") for d in days if d.day > 12 and d <= datetime.date(2099, 11, 20)}
+    rows = [(d,) for d in sorted(late)]
+    found = [r[0] for r in spark.createDataFrame(rows, "d string").repartition(8).select(pseudonyms.pseudonym(F.col("d"), "k")).collect()]
+    assert len(found) == len(late) == 220 * 201 and set(found) == late
+    # All values are made up for the test.
+    texts = ["born 12/25/1980.", "born 25/12/1980.", "born 13/25/1980.", "born 02/30/1980."]
+    after = [r["text"] for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "i int, text string"), "k").orderBy("i").collect()]
+    assert [a == b for a, b in zip(after, texts)] == [False, False, True, True]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(60).select(pseudonyms.feistel(F.floor(F.col("id") / 10), F.col("id") % 10, F.lit(6), F.lit(10), "k", F.lit("t")).alias("p"))
     assert {(r["p"]["l"], r["p"]["r"]) for r in pairs.collect()} == {(a, b) for a in range(6) for b in range(10)}
