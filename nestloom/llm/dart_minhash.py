@@ -84,10 +84,11 @@ def _signer(count: int, rows: int):
             texts = texts_of(batch["text"])
             for a, b in chunks(texts, 2 << 20):
                 codes, sizes = shingles(texts[a:b])
-                found = buckets(signatures(*weighted(codes, sizes), sizes), count, rows)
+                signature = signatures(*weighted(codes, sizes), sizes)
+                found = buckets(signature, count, rows)
                 held = np.where(sizes > 0, count, 0)
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(held)).astype(np.int32), found[sizes > 0].reshape(-1))
-                yield pa.record_batch({"id": batch["id"][a:b], "content": pa.array([_content(t) for t in texts[a:b]], pa.int64()), "buckets": lists})
+                yield pa.record_batch({"id": batch["id"][a:b], "content": pa.array([_content(t) for t in texts[a:b]], pa.int64()), "buckets": lists, "mark": near.marks(signature)})
 
     return sign
 
@@ -115,8 +116,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     count, rows = near.bands(threshold, COORDINATES, RECALL)
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(source.mapInArrow(_signer(count, rows), "id long, content long, buckets array<long>"), "signatures")
-    items = signed.where("content is not null").groupBy("content", "buckets").agg(F.min("id").alias("at"))
+    signed = stored(source.mapInArrow(_signer(count, rows), "id long, content long, buckets array<long>, mark binary"), "signatures")
+    items = signed.where("content is not null").groupBy("content", "buckets", "mark").agg(F.min("id").alias("at"))
 
     def runs_of(wanted: DataFrame) -> DataFrame:
         texts = source.join(wanted.withColumnRenamed("at", "id"), "id").select("content", "text")

@@ -1,27 +1,32 @@
-"""Finds classes of similar texts from band collisions, without comparing all pairs of a group.
-
-Distinct contents are known by a 63-bit hash. In every bucket a few contents
-lead and the others are compared with them alone, by the exact Jaccard
-similarity of their word runs. Links make components. A passage that many texts
-share brings different classes into one bucket; the contents of such buckets are
-grouped anew by their rarest runs, which only texts of one class share. Groups
-that still hold several classes get other leaders, until a whole round finds no
-further link.
+"""Finds classes of similar texts from band collisions.
+
+Distinct contents are known by a 63-bit hash. In every bucket two contents lead
+and the others are compared with them first, by the exact Jaccard similarity of
+their word runs. Links make components, which settles large groups of similar
+texts. Where a bucket still holds several components, the signatures of all its
+contents are compared, block by block, and each pair whose signatures agree
+enough is compared exactly too, unless links join it already.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestloom.llm.common import stored
+from nestloom.llm.common import mixed, stored
 
-#: So many contents lead each group of rare runs in a turn.
-LEADERS = 8
+#: Contents of a larger bucket are dealt into blocks of about this size, and every two blocks are compared.
+BLOCK = 1024
+#: Pairs at the threshold agree on so many standard deviations fewer coordinates than expected about once in 10**5 times.
+DEVIATIONS = 5
+#: A worker keeps about so many word runs as sets while it compares.
+HELD_RUNS = 3_000_000
 
 
 def bands(threshold: float, coordinates: int, recall: float) -> tuple[int, int]:
@@ -51,67 +56,112 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def rare_runs(runs: DataFrame, threshold: float) -> DataFrame:
-    """``bucket`` and ``content``: each content under so many of its rarest runs that similar contents share one of them.
-
-    A content with n runs has at least ``threshold * n`` of them in common with
-    any similar one. So the first common run, from rare to frequent, comes no
-    later than the others allow. A content with too many runs of its own is
-    similar to none and gets no row.
-    """
-    each = runs.select("content", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    # stored, so that Spark can split the join where a run is very frequent
-    seen = stored(each.groupBy("run").agg(F.count("*").alias("held_by")).where("held_by > 1"), "run-counts")
-    common = each.join(seen, "run").groupBy("content", "n").agg(F.sort_array(F.collect_list(F.struct("held_by", "run"))).alias("rarest"))
-    first = F.size("rarest") + 1 - F.ceil(F.lit(threshold) * F.col("n") - 1e-9).cast("int")
-    return common.where(first > 0).select(F.explode(F.slice("rarest", F.lit(1), first)).alias("rare"), "content").select(F.col("rare.run").alias("bucket"), "content")
-
-
-def _labelled(groups: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return groups.select("bucket", "content", F.col("content").alias("label"))
-    return groups.join(labels, "content", "left").select("bucket", "content", F.coalesce("label", "content").alias("label"))
+def marks(signatures: np.ndarray) -> pa.Array:
+    """A byte for each coordinate of each signature; equal coordinates have equal bytes."""
+    return pa.array([row.tobytes() for row in (mixed(signatures) & np.uint64(255)).astype(np.uint8)], pa.binary())
+
+
+def _links(part: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Pairs (a, b) of similar contents that join the labels in each unit of ``part``, which is in the order of units."""
+    unit, content, label, block, across = (part[c].to_numpy(zero_copy_only=False) for c in ("unit", "content", "label", "block", "across"))
+    mark = np.frombuffer(b"".join(part["mark"].to_pylist()), np.uint8).reshape(len(part), -1)
+    ends, runs = part["runs"].offsets.to_numpy(), part["runs"].values.to_numpy()
+    size, n = np.diff(ends), mark.shape[1]
+    least = n * threshold - DEVIATIONS * math.sqrt(n * threshold * (1 - threshold))
+    joined: dict[int, int] = {}
+    sets: dict[int, set[int]] = {}
+    held, found = 0, []
+
+    def root(x: int) -> int:
+        while (up := joined.get(x, x)) != x:
+            joined[x] = x = joined.get(up, up)
+        return x
+
+    at = np.arange(len(part))
+    left = np.searchsorted(unit, unit, side="right") - at
+    for step in count(1):
+        at = at[left[at] > step]
+        if not len(at):
+            break
+        to = at + step
+        may = (label[at] != label[to]) & (~across[at] | (block[at] != block[to]))
+        may &= np.minimum(size[at], size[to]) >= threshold * np.maximum(size[at], size[to]) - 1e-9
+        a, b = at[may], to[may]
+        agree = np.count_nonzero(mark[a] == mark[b], axis=1) >= least
+        for i, j in zip(a[agree].tolist(), b[agree].tolist()):
+            one, other = root(int(label[i])), root(int(label[j]))
+            if one == other:
+                continue
+            for k in (i, j):
+                if k not in sets:
+                    if held > HELD_RUNS:
+                        sets, held = {x: sets[x] for x in (i, j) if x in sets}, 0
+                    sets[k] = set(runs[ends[k] : ends[k + 1]].tolist())
+                    held += len(sets[k])
+            common = len(sets[i] & sets[j])
+            if common >= threshold * (size[i] + size[j] - common) - 1e-9:
+                joined[one] = other
+                found.append((content[i], content[j]))
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.record_batch({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+
+def _linker(threshold: float):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rest = pa.concat_batches([rest, batch]) if rest else batch
+            unit = rest["unit"].to_numpy()
+            whole = int(np.searchsorted(unit, unit[-1]))  # the last unit may go on in the next batch
+            if whole:
+                yield _links(rest.slice(0, whole), threshold)
+                rest = rest.slice(whole)
+        if rest:
+            yield _links(rest, threshold)
+
+    return link
+
+
+def _links_left(shared: DataFrame, known: DataFrame, labels: DataFrame | None, threshold: float) -> DataFrame:
+    """Links (a, b) between the different labels of each bucket, from all its pairs; ``known`` has each content's mark and runs."""
+    now = shared.select("bucket", "content")
+    now = now.withColumn("label", F.col("content")) if labels is None else now.join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
+    several = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = now.join(several, "bucket").withColumn("block", F.pmod(F.xxhash64("content"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
+        F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+        "content", "label", "block", (F.col("block") != F.col("other")).alias("across"),
+    )
+    return dealt.join(known, "content").repartition("unit").sortWithinPartitions("unit").mapInArrow(_linker(threshold), "a long, b long").distinct()
 
 
 def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """``content`` and ``label`` for each content that is similar to another; contents without a link are left out.
 
     ``items`` has a row for each distinct content: ``content`` (long), ``at``
-    (where its text is) and ``buckets`` (array of long). ``runs_of`` takes rows
-    (content, at) and returns (content, runs): the distinct hashes of the
-    content's word runs.
+    (where its text is), ``buckets`` (array of long) and ``mark`` (its
+    signature by ``marks``). ``runs_of`` takes rows (content, at) and returns
+    (content, runs): the distinct hashes of the content's word runs.
     """
     each = items.select("content", "at", F.explode("buckets").alias("bucket"))
     full = each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = stored(each.join(full, "bucket"), "buckets")
     runs = stored(runs_of(shared.select("content", "at").distinct()), "runs")
-    groups, labels = shared, None
-    for turn in count():
-        if turn == 1:
-            now = _labelled(groups, labels)
-            several = now.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-            left = now.join(several, "bucket", "left_semi").select("content").distinct()
-            groups = stored(rare_runs(runs.join(left, "content", "left_semi"), threshold), "rare-runs")
-        now = _labelled(groups, labels)
-        # bands share their leaders, which saves comparisons; groups of rare runs have their own, so a content meets many
-        by = ["content", "bucket"] if turn else ["content"]
-        orders = [F.struct(F.xxhash64(F.lit(turn), F.lit(k), *by), "content") for k in range(LEADERS if turn else 2)]
-        leaders = [F.min(order)["content"] for order in orders]
-        first = now.groupBy("bucket").agg(F.array(*leaders).alias("leaders"), F.min("label").alias("low"), F.max("label").alias("high"))
-        first = first.where("low < high").select("bucket", F.explode("leaders").alias("leader"))
-        led = now.join(first, "bucket").where("content != leader")
-        if labels is not None:
-            led = led.select("leader", "content", "label").distinct()
-            led = led.join(labels.toDF("leader", "led_by"), "leader", "left").where(F.coalesce("led_by", "leader") != F.col("label"))
-        pairs = led.select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct()
-        pairs = pairs.join(runs.toDF("b", "runs"), "b").join(runs.toDF("a", "other"), "a")
-        common = F.size(F.array_intersect("runs", "other"))
-        alike = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9)
-        new = stored(alike.select("a", "b"), "links")
-        if not new.isEmpty():
-            labels = components(new if labels is None else labels.toDF("a", "b").union(new)).toDF("content", "label")
-        elif turn:
-            break
+    orders = [F.struct(F.xxhash64(F.lit(k), "content"), "content") for k in range(2)]
+    first = shared.groupBy("bucket").agg(F.array(*(F.min(order)["content"] for order in orders)).alias("leaders"))
+    led = shared.join(first.select("bucket", F.explode("leaders").alias("leader")), "bucket").where("content != leader")
+    pairs = led.select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct()
+    pairs = pairs.join(runs.toDF("b", "runs"), "b").join(runs.toDF("a", "other"), "a")
+    common = F.size(F.array_intersect("runs", "other"))
+    alike = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9)
+    links = stored(alike.select("a", "b"), "links")
+    labels = None if links.isEmpty() else components(links).toDF("content", "label")
+    more = stored(_links_left(shared, runs.join(items.select("content", "mark"), "content"), labels, threshold), "links")
+    if not more.isEmpty():
+        labels = components(more if labels is None else labels.toDF("a", "b").union(more)).toDF("content", "label")
     return items.select("content", F.col("content").alias("label")).limit(0) if labels is None else labels
 
 

@@ -55,10 +55,11 @@ def _signer(count: int, rows: int, least: int):
                 parts, of, line, words = _paragraphs(texts[a:b], least)
                 if not parts:
                     continue
-                found = buckets(minhash(*shingles(parts)), count, rows)
+                signature = minhash(*shingles(parts))
+                found = buckets(signature, count, rows)
                 lists = pa.ListArray.from_arrays(np.arange(0, len(parts) * count + 1, count, dtype=np.int32), found.reshape(-1))
                 content = [xxhash.xxh3_64_intdigest(p) >> 1 for p in parts]
-                yield pa.record_batch({"id": batch["id"][a:b].take(pa.array(of)), "line": line, "words": words, "content": pa.array(content, pa.int64()), "buckets": lists})
+                yield pa.record_batch({"id": batch["id"][a:b].take(pa.array(of)), "line": line, "words": words, "content": pa.array(content, pa.int64()), "buckets": lists, "mark": near.marks(signature)})
 
     return sign
 
@@ -94,9 +95,9 @@ def repeated_paragraphs(
     """
     count, rows = near.bands(threshold, COORDINATES, RECALL)
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = source.mapInArrow(_signer(count, rows, least_words), "id long, line long, words long, content long, buckets array<long>")
+    signed = source.mapInArrow(_signer(count, rows, least_words), "id long, line long, words long, content long, buckets array<long>, mark binary")
     signed = stored(signed, "paragraphs")
-    items = signed.groupBy("content", "buckets").agg(F.min("id").alias("at"))
+    items = signed.groupBy("content", "buckets", "mark").agg(F.min("id").alias("at"))
 
     def runs_of(wanted: DataFrame) -> DataFrame:
         lists = wanted.groupBy(F.col("at").alias("id")).agg(F.collect_set("content").alias("wanted"))

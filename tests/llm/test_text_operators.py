@@ -155,6 +155,21 @@ def test_components_of_a_chain(spark):
     assert {r["node"]: r["label"] for r in near.components(links).collect()} == {i: 0 for i in range(10)} | {20: 20, 21: 20}
 
 
+def test_near_copies_among_many_forms(spark):
+    """Forms of 40 fields with two values each: every run is frequent, and all forms are in one bucket."""
+    rng = np.random.default_rng(6)
+    forms = rng.integers(0, 2, (4000, 40))
+    forms[2000:2006] = forms[:6]
+    forms[range(2000, 2006), range(6)] ^= 1
+    runs = common.mixed(forms + 2 * np.arange(40))
+    sizes = np.full(len(runs), 40)
+    marks = near.marks(paragraphs.minhash(runs.reshape(-1), sizes)).to_pylist()
+    items = spark.createDataFrame([(i, i, [1], m) for i, m in enumerate(marks)], "content long, at long, buckets array<long>, mark binary")
+    held = spark.createDataFrame([(i, r) for i, r in enumerate(runs.astype(np.int64).tolist())], "content long, runs array<long>")
+    found = {r["content"]: r["label"] for r in near.similar(items, lambda wanted: held.join(wanted, "content").select("content", "runs"), 0.9).collect()}
+    assert all(found.get(i) == found.get(2000 + i) is not None for i in range(6))
+
+
 def test_mix_meets_targets(docs, rows, none):
     weight = F.when(F.col("source") == "a", 3).otherwise(1)
     found = mixing.mix(docs, weight).toPandas()
