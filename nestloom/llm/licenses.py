@@ -5,6 +5,8 @@ them and on ordinary paragraphs of the corpus, reads sparse one- and two-word
 features. Its probabilities are calibrated on examples that it was not trained
 on. A prediction counts only if the paragraph also shares enough of its words'
 runs with an example of the family; other licence language is ``unknown``.
+Lines are classified alone, and neighbouring ones together where a notice is
+wrapped, also in comments.
 """
 
 from __future__ import annotations
@@ -121,14 +123,87 @@ def _runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + 2]) for i in range(max(1, len(words) - 1))}
 
 
+_PAIRS = {f: [_runs(_words(s.encode())) for s in EXAMPLES[f]] for f in EXAMPLES if f != "unknown"}
+_KNOWN = set().union(*(e for known in _PAIRS.values() for e in known))
+
+
+def _uncommented(words: list[bytes]) -> list[bytes]:
+    """The words of a line without the marks of a comment around them."""
+    if words and not words[0][:1].isalnum():
+        first = words[0].lstrip(b"#*%<>-|")
+        words = [first, *words[1:]] if first else words[1:]
+    return words[:-1] if words and not words[-1].strip(b"#*%<>-|") else words
+
+
+def _wrapped(lines: list[list[bytes]]) -> list[tuple[int, int, str, float]]:
+    """Stretches (first, end) of a paragraph's lines that together share enough with an example, its family and the share."""
+    words = [w for line in lines for w in line]
+    own = _KNOWN.intersection(zip(words, words[1:]))
+    if len(own) < 2:
+        return []
+    ends = np.cumsum([len(line) for line in lines]).tolist()
+    starts = [0, *ends[:-1]]
+    found = []
+    for family, known in _PAIRS.items():
+        for example in known:
+            if len(own & example) < SHARED * len(example):
+                continue
+            share = lambda a, b: len(example.intersection(zip(words[starts[a] : ends[b - 1]], words[starts[a] + 1 : ends[b - 1]]))) / len(example)
+            # a line counts with the word before it, so that a pair can go over the line's end
+            near = [bool(example.intersection(zip(words[max(a - 1, 0) : b + 1], words[max(a, 1) : b + 1]))) for a, b in zip(starts, ends)]
+            first = 0
+            while first < len(lines):
+                end = first + 1
+                if near[first]:
+                    while end < len(lines) and near[end]:
+                        end += 1
+                    a, b, whole = first, end, share(first, end)
+                    while whole >= SHARED and b - a > 1 and share(a + 1, b) == whole:
+                        a += 1
+                    while whole >= SHARED and b - a > 1 and share(a, b - 1) == whole:
+                        b -= 1
+                    if whole >= SHARED and b - a > 1:
+                        found.append((a, b, family, whole))
+                first = end
+    return found
+
+
 def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each licence statement: id, ``line`` (from 0), ``family``, ``probability``, ``shared`` and ``statement``.
 
-    ``shared`` is the share of an example's word pairs that the paragraph has.
+    ``shared`` is the share of an example's word pairs that the statement has.
+    A statement over several lines has the number of its first one.
     Null and empty texts have no statements; repeated rows are scanned each.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
+    def chances(m: Model, lines: list[list[bytes]]) -> np.ndarray:
+        z = m.logits(lines) * m.sharpness if lines else np.zeros((0, len(m.families)))
+        p = np.exp(z - z.max(axis=1, keepdims=True, initial=-1e9))
+        return p / p.sum(axis=1, keepdims=True)
+
+    def with_wrapped(m: Model, where: list, lines: list[list[bytes]], rows: list[tuple]) -> list[tuple]:
+        """``rows`` and the statements over several lines, which replace the unknown ones of their lines."""
+        named = {(i, k) for i, k, family, *_ in rows if family != "unknown"}
+        bare = [_uncommented(line) for line in lines]
+        found, first = [], 0
+        while first < len(lines):
+            end = first + 1
+            while bare[first] and end < len(lines) and bare[end] and where[end][:2] == (where[end - 1][0], where[end - 1][1] + 1):
+                end += 1
+            if end - first > 1:
+                found += [(first + a, first + b, family, shared) for a, b, family, shared in _wrapped(bare[first:end])]
+            first = end
+        p = chances(m, [[w for line in bare[a:b] for w in line] for a, b, _, _ in found])
+        taken, more = set(), []
+        for n in sorted(range(len(found)), key=lambda n: -found[n][3]):
+            a, b, family, shared = found[n]
+            own, chance = {where[r][:2] for r in range(a, b)}, float(p[n, m.families.index(family)])
+            if chance >= CERTAIN and not own & (named | taken):
+                taken |= own
+                more.append((*where[a][:2], family, chance, shared, b"\n".join(where[r][2] for r in range(a, b)).decode()))
+        return sorted([r for r in rows if r[:2] not in taken] + more)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = held.value
         shown = {f: [_runs(_words(s.encode())) for s in EXAMPLES[f]] for f in EXAMPLES}
@@ -143,9 +218,7 @@ def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "tex
                             where.append((i, k, part))
                             lines.append(_words(part))
                 rows = []
-                z = m.logits(lines) * m.sharpness if lines else np.zeros((0, none + 1))
-                p = np.exp(z - z.max(axis=1, keepdims=True, initial=-1e9))
-                p /= p.sum(axis=1, keepdims=True)
+                p = chances(m, lines)
                 for r in np.flatnonzero(p[:, none] < 1 - CERTAIN):
                     own = _runs(lines[r])
                     best = int(p[r, :none].argmax())
@@ -154,7 +227,9 @@ def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "tex
                     if family == "unknown" and not {b"license", b"licensed", b"licence", b"licenced", b"copyright", b"rights"} & set(lines[r]):
                         continue
                     i, k, part = where[r]
-                    rows.append((some["id"][i].as_py(), k, family, float(p[r, best]), shared, part.decode()))
+                    rows.append((i, k, family, float(p[r, best]), shared, part.decode()))
+                rows = with_wrapped(m, where, lines, rows)
+                rows = [(some["id"][i].as_py(), *rest) for i, *rest in rows]
                 if rows:
                     types = [some["id"].type, pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "line", "family", "probability", "shared", "statement"])

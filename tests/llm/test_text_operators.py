@@ -124,6 +124,28 @@ def test_licence_statements(spark, rows, none):
     assert licenses.scan(none, licenses.train(none)).count() == 0
 
 
+def test_wrapped_licence_notices(spark, rows):
+    mit = """Copyright (c) A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software"""
+    gpl = """/*
+ * A program.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main;"""
+    docs = spark.createDataFrame([(r[0], r[1]) for r in rows] + [(-1, mit), (-2, gpl)], "doc_id long, text string")
+    found = {(r["doc_id"], r["line"], r["family"]) for r in licenses.scan(docs, licenses.train(docs)).collect()}
+    assert {f for f in found if f[2] != "unknown"} == {(-1, 2, "mit"), (-2, 3, "gpl")}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, none):
     found = dart_minhash.near_duplicates(docs).toPandas()
     assert dict(zip(found.doc_id, found.class_id)) == classes(rows)
