@@ -212,6 +212,15 @@ def test_sketches(spark):
     assert found == {1: pytest.approx(1, abs=0.02), 2: pytest.approx(0, abs=0.02), 3: 0, 4: 1}
 
 
+def test_sketches_of_short_texts(spark):
+    rng = random.Random(7)
+    rows = [(a, " ".join([*a.split()[:9], *words(rng, 6).split()])) for a in (words(rng, 15) for _ in range(60))]
+    df = spark.createDataFrame(rows, "a string, b string").withColumns({"x": sketches.sketch(F.col("a")), "y": sketches.sketch(F.col("b"))})
+    found = df.select("a", "b", "x", sketches.containment(F.col("x"), F.col("y")).alias("c")).collect()
+    assert len({tuple(r["x"]) for r in found}) == 60 and all(r["x"] for r in found)
+    assert all(r["c"] == pytest.approx(len(runs(r["a"]) & runs(r["b"])) / 11) and r["c"] >= 5 / 11 - 1e-9 for r in found)
+
+
 def test_pseudonyms_keep_form_and_link(spark):
     # All values are made up for the test.
     rows = ["4699858775519183", "x 4699858775519183.", "4699858775519184", "+1 (377) 555-0271", "10.20.30.40", "300.1.2.3", "an.16@mail.example.com", "2001-02-28", "31.02.1980", "version 3.14", None, ""]
