@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestloom.llm import context_tree, dart_minhash, languages, licenses, mixing, neighbours, packing, paragraphs, pseudonyms, sketches
+from nestloom.llm import context_tree, count_vectors, dart_minhash, languages, licenses, mixing, neighbours, packing, paragraphs, pseudonyms, sketches, token_alignment, whitening
 from nestloom.sources.tables import read_table
 
 
@@ -118,3 +118,19 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence statements of all documents with their licence families."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return licenses.scan(docs, licenses.train(docs))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens by a byte-level and a piece vocabulary in ``TOKENIZER_DIR`` fit together."""
+    docs, folder = read_table(spark, data_dir, "documents").select("doc_id", "text"), os.environ["TOKENIZER_DIR"]
+    return token_alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates on the four principal components."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id that links of 85 % common word runs lead to."""
+    return count_vectors.similar_sets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
