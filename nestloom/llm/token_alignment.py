@@ -32,6 +32,8 @@ from nestloom.llm.packing import Encoder
 
 #: Steps of the merge in one piece; all pieces of a range of texts go forward together.
 PIECE_STEPS = 256
+#: Bytes of text that are aligned together and share a list of pairs.
+AREA_BYTES = 2 << 20
 _REMEMBERED = 400_000
 _NO_BLANK = "\x01"  # marks a word without a blank before it, as the encoder does
 _SPACE = "▁"
@@ -202,7 +204,7 @@ def align(docs: DataFrame, vocabulary_path: str, pieces_path: str, doc_id: str =
         pair, number = _pair(*files.value), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            for start, stop in chunks(texts):
+            for start, stop in chunks(texts, AREA_BYTES):
                 found = _aligned(pair, texts[start:stop])
                 pairs, at, n = np.unique(found["pair"], return_inverse=True, return_counts=True)
                 rows, area = stop - start, next(number)
