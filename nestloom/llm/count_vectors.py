@@ -14,7 +14,7 @@ decide how large units get, never what is found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,14 +134,25 @@ def tree_join(unit: np.ndarray, points: np.ndarray, sizes: np.ndarray, label: np
     return a, b
 
 
-def _links(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """Pairs (a, b) of similar contents that join the labels in each unit of ``part``, which is in the order of units."""
-    unit, content, label, block, across = (part[c].to_numpy(zero_copy_only=False) for c in ("unit", "content", "label", "block", "across"))
-    runs = part["runs"]
-    ends, values = runs.offsets.to_numpy(), runs.values.to_numpy()
-    size = np.diff(ends)
-    a, b = tree_join(unit, _points(part["point"]), size, label, percent) if len(part) > 1 else (np.zeros(0, int),) * 2
+def _near(part: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs in ``part``, rows in the order of units, that counts allow; rows of two blocks only pair across them."""
+    unit, label, block, across = (part[c].to_numpy(zero_copy_only=False) for c in ("unit", "label", "block", "across"))
+    if len(part) < 2:
+        return np.zeros(0, int), np.zeros(0, int)
+    a, b = tree_join(unit, _points(part["point"]), part["n"].to_numpy(), label, percent)
     apart = ~across[a] | (block[a] != block[b])
+    return a[apart], b[apart]
+
+
+def _partners(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """The contents in ``part`` that counts allow to be similar to another."""
+    return pa.record_batch({"content": part["content"].take(pa.array(np.unique(np.concatenate(_near(part, percent)))))})
+
+
+def _links(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Pairs (a, b) of similar contents that join the labels in each unit of ``part``."""
+    content, label, size = (part[c].to_numpy() for c in ("content", "label", "n"))
+    ends, values = part["runs"].offsets.to_numpy(), part["runs"].values.to_numpy()
     joined: dict[int, int] = {}
     sets: dict[int, set[int]] = {}
     held, found = 0, []
@@ -151,7 +162,7 @@ def _links(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
             joined[x] = x = joined.get(up, up)
         return x
 
-    for i, j in zip(a[apart].tolist(), b[apart].tolist()):
+    for i, j in zip(*(x.tolist() for x in _near(part, percent))):
         one, other = root(int(label[i])), root(int(label[j]))
         if one == other:
             continue
@@ -169,8 +180,10 @@ def _links(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     return pa.record_batch({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
 
-def _linker(percent: int):
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_unit(work: Callable[[pa.RecordBatch, int], pa.RecordBatch], percent: int):
+    """Apply ``work`` to rows in the order of units, never to a part of a unit."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
             if not len(batch):
@@ -178,21 +191,22 @@ def _linker(percent: int):
             unit = batch["unit"].to_numpy()
             whole = int(np.searchsorted(unit, unit[-1]))  # the last unit may go on in the next batch
             if rest and (whole or unit[0] != rest[-1]["unit"][-1].as_py()):
-                yield _links(pa.concat_batches([*rest, batch.slice(0, whole)]), percent)
+                yield work(pa.concat_batches([*rest, batch.slice(0, whole)]), percent)
                 rest = []
             elif whole:
-                yield _links(batch.slice(0, whole), percent)
+                yield work(batch.slice(0, whole), percent)
             rest.append(batch.slice(whole))
         if rest:
-            yield _links(pa.concat_batches(rest), percent)
+            yield work(pa.concat_batches(rest), percent)
 
-    return link
+    return apply
 
 
-def _links_left(shared: DataFrame, known: DataFrame, labels: DataFrame | None, percent: int) -> DataFrame:
-    """Links (a, b) between different labels of each unit; ``known`` has each content's point and runs.
+def _dealt(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The members of every unit that holds several labels; a content without a label is one by itself.
 
-    Units with the same members are joined once.
+    Of units with the same members one stays. Large ones are dealt into blocks,
+    and every two blocks make a unit.
     """
     now = shared.select("key", "content")
     now = now.withColumn("label", F.col("content")) if labels is None else now.join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
@@ -202,12 +216,21 @@ def _links_left(shared: DataFrame, known: DataFrame, labels: DataFrame | None, p
     ).where("low < high").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / BLOCK)
     dealt = now.join(several, "key").withColumn("block", F.pmod(F.xxhash64("content"), blocks))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
         F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
         "content", "label", "block", (F.col("block") != F.col("other")).alias("across"),
     )
-    placed = dealt.join(known, "content").repartition("unit").sortWithinPartitions("unit", "label")
-    return placed.mapInArrow(_linker(percent), "a long, b long").distinct()
+
+
+def _may_be_similar(percent: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = _points(batch["point"]), _points(batch["leader_point"])
+            shared = np.minimum(one, other).sum(axis=1, dtype=np.int64)
+            may = shared * (100 + percent) >= percent * (one.sum(axis=1, dtype=np.int64) + other.sum(axis=1, dtype=np.int64))
+            yield batch.select(["content", "leader"]).filter(pa.array(may))
+
+    return keep
 
 
 def similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -250,23 +273,32 @@ def similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
                 yield pa.record_batch({"content": pa.array([c for c, _ in found], pa.int64()), "runs": pa.array([r.astype(np.int64) for _, r in found], pa.list_(pa.int64()))})
 
     found = stored(source.mapInArrow(profile, "id long, n long, content long, common double, keys array<long>, point binary"), "count-vectors")
-    items = found.where("content is not null").groupBy("content").agg(F.min("id").alias("at"), F.first("keys").alias("keys"), F.first("common").alias("common"))
-    each = items.select("content", "at", "common", F.explode("keys").alias("key"))
+    known = found.where("content is not null")
+    each = known.groupBy("content").agg(F.first("keys").alias("keys"), F.first("common").alias("common")).select("content", "common", F.explode("keys").alias("key"))
     units = each.groupBy("key").agg(F.count("*").alias("members"), F.max(F.struct("common", "content"))["content"].alias("leader")).where("members > 1")
-    shared = stored(each.join(units, "key").select("key", "content", "at", "leader"), "units")
-    wanted = shared.select("content", "at").distinct()
-    texts = source.join(wanted, source["id"].eqNullSafe(wanted["at"])).select("content", "text")
-    known = stored(texts.mapInArrow(runs_of, "content long, runs array<long>").dropDuplicates(["content"]), "runs")
+    shared = stored(each.join(units, "key").select("key", "content", "leader"), "units")
+    met = shared.select("content").distinct()
+    points = stored(known.join(met, "content", "left_semi").groupBy("content").agg(F.min("id").alias("at"), F.first("n").alias("n"), F.first("point").alias("point")), "points")
 
     # The text with the commonest runs of a unit is nearest to most others. Links with it settle large groups.
-    pairs = shared.where("content != leader").select("content", "leader").distinct()
-    pairs = pairs.join(known, "content").join(known.toDF("leader", "other"), "leader")
+    led = shared.where("content != leader").select("content", "leader").distinct().join(points.select("content", "point"), "content")
+    led = led.join(points.select(F.col("content").alias("leader"), F.col("point").alias("leader_point")), "leader")
+    pairs = stored(led.mapInArrow(_may_be_similar(percent), "content long, leader long"), "pairs")
+    first = pairs.groupBy("content").agg(F.min("leader").alias("label"))
+    placed = _dealt(shared, first).join(points.select("content", "n", "point"), "content").repartition("unit").sortWithinPartitions("unit", "label")
+    others = placed.mapInArrow(_by_unit(_partners, percent), "content long")
+    wanted = points.join(pairs.select("content").union(pairs.select("leader")).union(others).distinct(), "content").select("content", "at")
+    texts = source.join(wanted, source["id"].eqNullSafe(wanted["at"])).select("content", "text")
+    runs = stored(texts.mapInArrow(runs_of, "content long, runs array<long>").dropDuplicates(["content"]), "runs")
+
+    compared = pairs.join(runs, "content").join(runs.toDF("leader", "other"), "leader")
     common = F.size(F.array_intersect("runs", "other"))
-    alike = pairs.where(100 * common >= percent * (F.size("runs") + F.size("other") - common))
+    alike = compared.where(100 * common >= percent * (F.size("runs") + F.size("other") - common))
     links = stored(alike.select(F.col("content").alias("a"), F.col("leader").alias("b")), "links")
     labels = None if links.isEmpty() else components(links).toDF("content", "label")
-    points = found.where("content is not null").select("content", "point").dropDuplicates(["content"])
-    more = stored(_links_left(shared, known.join(points, "content"), labels, percent), "links")
+    left = shared.join(runs.select("content"), "content", "left_semi")
+    placed = _dealt(left, labels).join(points.select("content", "n", "point"), "content").join(runs, "content").repartition("unit").sortWithinPartitions("unit", "label")
+    more = stored(placed.mapInArrow(_by_unit(_links, percent), "a long, b long").distinct(), "links")
     if not more.isEmpty():
         labels = components(more if labels is None else labels.toDF("a", "b").union(more)).toDF("content", "label")
 
