@@ -134,6 +134,9 @@ def tree_join(unit: np.ndarray, points: np.ndarray, sizes: np.ndarray, label: np
     return a, b
 
 
+_PLACED = ["unit", "content", "label", "block", "across", "n", "point"]
+
+
 def _near(part: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the pairs in ``part``, rows in the order of units, that counts allow; rows of two blocks only pair across them."""
     unit, label, block, across = (part[c].to_numpy(zero_copy_only=False) for c in ("unit", "label", "block", "across"))
@@ -145,8 +148,8 @@ def _near(part: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partners(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
-    """The contents in ``part`` that counts allow to be similar to another."""
-    return pa.record_batch({"content": part["content"].take(pa.array(np.unique(np.concatenate(_near(part, percent)))))})
+    """The rows of ``part`` that counts allow to be similar to another of their unit."""
+    return part.take(pa.array(np.unique(np.concatenate(_near(part, percent))))).select(_PLACED)
 
 
 def _links(part: pa.RecordBatch, percent: int) -> pa.RecordBatch:
@@ -222,6 +225,13 @@ def _dealt(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
     )
 
 
+def _with_partners(shared: DataFrame, labels: DataFrame | None, points: DataFrame, percent: int) -> DataFrame:
+    """Those members of each unit that counts allow to be similar to one with another label."""
+    placed = _dealt(shared, labels).join(points.select("content", "n", "point"), "content").select(_PLACED)
+    placed = placed.repartition("unit").sortWithinPartitions("unit", "label")
+    return placed.mapInArrow(_by_unit(_partners, percent), placed.schema)
+
+
 def _may_be_similar(percent: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,8 +295,7 @@ def similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     led = led.join(points.select(F.col("content").alias("leader"), F.col("point").alias("leader_point")), "leader")
     pairs = stored(led.mapInArrow(_may_be_similar(percent), "content long, leader long"), "pairs")
     first = pairs.groupBy("content").agg(F.min("leader").alias("label"))
-    placed = _dealt(shared, first).join(points.select("content", "n", "point"), "content").repartition("unit").sortWithinPartitions("unit", "label")
-    others = placed.mapInArrow(_by_unit(_partners, percent), "content long")
+    others = _with_partners(shared, first, points, percent).select("content")
     wanted = points.join(pairs.select("content").union(pairs.select("leader")).union(others).distinct(), "content").select("content", "at")
     texts = source.join(wanted, source["id"].eqNullSafe(wanted["at"])).select("content", "text")
     runs = stored(texts.mapInArrow(runs_of, "content long, runs array<long>").dropDuplicates(["content"]), "runs")
@@ -297,7 +306,7 @@ def similar_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     links = stored(alike.select(F.col("content").alias("a"), F.col("leader").alias("b")), "links")
     labels = None if links.isEmpty() else components(links).toDF("content", "label")
     left = shared.join(runs.select("content"), "content", "left_semi")
-    placed = _dealt(left, labels).join(points.select("content", "n", "point"), "content").join(runs, "content").repartition("unit").sortWithinPartitions("unit", "label")
+    placed = _with_partners(left, labels, points, percent).join(runs, "content").repartition("unit").sortWithinPartitions("unit", "label")
     more = stored(placed.mapInArrow(_by_unit(_links, percent), "a long, b long").distinct(), "links")
     if not more.isEmpty():
         labels = components(more if labels is None else labels.toDF("a", "b").union(more)).toDF("content", "label")

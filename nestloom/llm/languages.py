@@ -171,7 +171,8 @@ def _ranges(texts: list[str], size: int) -> Iterator[tuple[int, int]]:
 def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: the id, ``lang_pred``, ``score`` and ``spans``.
 
-    ``doc_id`` may name a column of any type, also a struct of the whole row.
+    ``doc_id`` may name a column of any type, also a struct of the whole row;
+    ``text`` is then looked up in it if it is no column of ``docs``.
     ``lang_pred`` is the language with most letters and ``score`` its share of
     all letters; ``und`` and 0 if the text is null, has no letter, or nothing
     was learnt. ``spans`` lists the text's stretches in one language: ``lang``,
@@ -179,15 +180,15 @@ def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
     names = pa.array([*model.languages, "und"], pa.string())
-    n = len(model.languages)
+    n, inside = len(model.languages), text not in docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         scores = np.vstack([model.scores, np.zeros((1, n), np.float32)])
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for start, stop in _ranges(texts, 64_000_000 // max(n, 4)):
-                parts = [_scored(texts[start + a : start + b], model, scores) for a, b in _ranges(texts[start:stop], 8_000_000 // max(n, 4))]
+            texts = [t or "" for t in (batch["id"].field(text) if inside else batch["text"]).to_pylist()]
+            for start, stop in _ranges(texts, 32_000_000 // max(n, 4)):
+                parts = [_scored(texts[start + a : start + b], model, scores) for a, b in _ranges(texts[start:stop], 4_000_000 // max(n, 4))]
                 sizes, found, count = (np.concatenate([p[i] for p in parts]) for i in range(3))
                 of = np.repeat(np.arange(len(sizes)), sizes)
                 lang = viterbi(found, sizes) if n else np.zeros(len(of), np.int64)
@@ -205,6 +206,6 @@ def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
                     "score": np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0), "spans": pa.ListArray.from_arrays(offsets, spans),
                 })
 
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).alias("id"), *([] if inside else [F.col(text).alias("text")]))
     added = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:long,words:long>>")
     return rows.mapInArrow(find, StructType([rows.schema["id"], *added])).withColumnRenamed("id", doc_id)

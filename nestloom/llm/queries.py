@@ -42,27 +42,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "finish")
 
 
-def _with_next(docs: DataFrame, *columns: str, rows: int = 2000) -> DataFrame:
+def _with_next(docs: DataFrame, *columns: str, rows: int = 2000, most: int = 4096) -> DataFrame:
     """Adds ``next_<column>`` of the document with the next lower id; the lowest is followed by the highest.
 
-    Ids are cut into ranges of about ``rows`` documents. The first document of
-    a range also goes to the end of the range before it, so each range finds
-    all its neighbours and the texts are shuffled once.
+    Ids are cut into ranges of about ``rows`` documents, or ``most`` ranges of
+    equal size. Each border is the highest id of its range, so its document is
+    known without a join; it also goes to the end of the range above, where it
+    is the next one. Texts are shuffled once.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
+    n = docs.count()
     if not n:
         return docs.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    width = max(1, -(-(high - low + 1) * rows // n))
-    part = F.floor((F.col("doc_id") - low) / F.lit(width))
-    first = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("doc_id"))
-    after = Window.orderBy("part")
-    first = first.select("doc_id", F.coalesce(F.lead("part").over(after), F.lit(0)).alias("also"))
-    placed = docs.join(first, "doc_id", "left").withColumn("place", F.explode(F.array_compact(F.array(
-        F.struct(part.alias("part"), F.lit(False).alias("guest")), F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("part"), F.lit(True).alias("guest")))
+    parts, step = min(-(-n // rows), most), 64
+
+    def part(borders: list[int]) -> Column:
+        """How many borders are below the id; it is looked up among every 64th first."""
+        coarse, fine = (F.lit(found or [None]).cast("array<long>") for found in (borders[step - 1 :: step], borders))
+        below = lambda found: F.size(F.filter(found, lambda border: border < F.col("doc_id")))
+        return below(coarse) * step + below(F.slice(fine, below(coarse) * step + 1, step))
+
+    # percentiles are found as doubles, so the highest id in each of their ranges is looked up
+    near = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [1.0], 10 * parts)).first()[0]
+    highest = docs.where("doc_id is not null").groupBy(part(sorted(set(near or []))).alias("part")).agg(F.max("doc_id").alias("id")).collect()
+    borders = sorted(r["id"] for r in highest)
+    docs, fine = docs.withColumn("part", part(borders)), F.lit(borders or [None]).cast("array<long>")
+    follows = F.when(F.get(fine, F.col("part")) == F.col("doc_id"), (F.col("part") + 1) % max(len(borders), 1))
+    placed = docs.withColumn("also", follows).withColumn("place", F.explode(F.array_compact(F.array(
+        F.struct("part", F.lit(False).alias("guest")), F.when(F.col("also").isNotNull(), F.struct(F.col("also").alias("part"), F.lit(True).alias("guest")))
     ))))
     order = Window.partitionBy("place.part").orderBy("place.guest", F.desc("doc_id"))
     found = placed.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
-    return found.where(~F.col("place.guest")).drop("place", "also")
+    return found.where(~F.col("place.guest")).drop("place", "also", "part")
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +84,13 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = F.concat(F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half))
     found = found.withColumn("edited", edited).withColumn("edited_sketch", sketches.sketch(F.col("edited")))
 
-    def likeness(other: str, other_text: str) -> Column:
-        return F.when(F.col("text") == F.col(other_text), 1.0).otherwise(sketches.containment(F.col("sketch"), F.col(other)))
+    def likeness(other: str) -> Column:
+        return F.when(F.col("sketch") == F.col(other), 1.0).otherwise(sketches.containment(F.col("sketch"), F.col(other)))
 
     return found.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness("edited_sketch", "edited").alias("near_edited"), likeness("next_sketch", "next_text").alias("near_next"),
+        likeness("edited_sketch").alias("near_edited"), likeness("next_sketch").alias("near_next"),
     )
 
 

@@ -324,3 +324,11 @@ def test_a_corpus_without_languages_is_kept(spark):
     rows = [(1, "some text", None, "a", 0), (2, "другой текст", None, "a", 0), (3, None, None, "a", 0), (4, "12 !", None, "a", 0), (5, None, "xx", "a", 0)]
     found = dict(corpus_pipeline.STAGES)["language identification"](spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted((r["doc_id"], r["lang"]) for r in found.collect()) == [(1, None), (2, None)]
+
+
+@pytest.mark.parametrize("ids", [[-6 * 10**18, 6 * 10**18, 5, 7, 9], list(range(500)), [3], random.Random(1).sample(range(-(10**18), 10**18), 700)])
+def test_next_document_is_found_for_ids_of_any_spread(spark, ids):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    order = sorted(ids, reverse=True)
+    found = queries._with_next(docs, "text", rows=20).collect()
+    assert {r["doc_id"]: r["next_text"] for r in found} == {a: f"text {b}" for a, b in zip(order, order[1:] + order[:1])} and len(found) == len(ids)
