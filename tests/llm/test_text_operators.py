@@ -332,3 +332,13 @@ def test_next_document_is_found_for_ids_of_any_spread(spark, ids):
     order = sorted(ids, reverse=True)
     found = queries._with_next(docs, "text", rows=20).collect()
     assert {r["doc_id"]: r["next_text"] for r in found} == {a: f"text {b}" for a, b in zip(order, order[1:] + order[:1])} and len(found) == len(ids)
+
+
+def test_stages_keep_extra_columns_of_any_name(spark, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    extra = ["copies", "copy", "row", "n_replaced", "__found", "lang_pred", "score", "doc"]
+    rows = [(i, f"some words number {i} and mail a{i}@example.org here", "xx", "ab"[i % 2], 0, *[i] * len(extra)) for i in range(8)]  # invented addresses
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} long" for name in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "").collect()
+        assert found and all(r[name] == r["doc_id"] for r in found for name in extra)
