@@ -20,7 +20,9 @@ from pyspark.sql import SparkSession
 
 from nestloom.catalog import QUERIES
 from nestloom.plans import counterparties, credit_file, from_files, loans, persons
+from nestloom.plans.common import write_quarantine
 from nestloom.sinks.text import write_table
+from nestloom.sources.feeds import COUNTERPARTY, RATING
 from nestloom.streaming import start_incremental_import
 
 
@@ -49,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--partitions", type=int)
         if name in ("import-counterparties", "build-profiles", "export-credit-file"):
             j.add_argument("--quarantine")
+        if name == "import-counterparties":
+            j.add_argument("--pieces", action="store_true", help="write records piece by piece, for counterparties with very many ratings")
 
     for name, help_text, feeds in (
         ("import-files", "counterparty XML lines from folders of text files", ("--counterparties", "--ratings")),
@@ -77,6 +81,10 @@ def main(argv: list[str] | None = None) -> None:
             write_table(df, args.out)
         if args.show:
             df.show(args.show, truncate=False)
+    elif args.command == "import-counterparties" and args.pieces:
+        counterparties.import_counterparties_in_pieces(spark, args.data, args.out, args.partitions)
+        if args.quarantine:
+            write_quarantine(spark, args.data, (COUNTERPARTY, RATING), args.quarantine)
     elif args.command == "import-counterparties":
         counterparties.import_counterparties(spark, args.data, args.out, args.quarantine, args.partitions)
     elif args.command == "export-counterparty-text":

@@ -17,11 +17,14 @@ from nestloom.functions.xml import render_xml, xml_attribute_escape
 from nestloom.operators.nest import group_children, nest
 from nestloom.operators.partitioning import rebalance
 from nestloom.plans.common import parsed_feed, write_quarantine
+from nestloom.sinks.pieces import write_markup_pieces
 from nestloom.sinks.text import write_lines, write_table
 from nestloom.sources.feeds import COUNTERPARTY, RATING
 from nestloom.sources.tables import read_table
 
 RATING_FIELDS = list(RATING.fields)
+#: What an exported rating shows: all but the id, which its counterparty has.
+SHOWN_RATING_FIELDS = RATING_FIELDS[1:]
 
 
 def counterparty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +37,8 @@ def rating_rows(spark: SparkSession, data_dir: str, keep=("line_id",)) -> DataFr
     return parsed_feed(spark, data_dir, RATING, keep=keep)
 
 
-def nest_ratings_into(counterparties: DataFrame, ratings: DataFrame, empty_if_missing: bool = True) -> DataFrame:
-    """Nest each counterparty's ratings as ``ratings``, a list of whole rating records.
+def nest_ratings_into(counterparties: DataFrame, ratings: DataFrame, empty_if_missing: bool = True, fields: list[str] = RATING_FIELDS) -> DataFrame:
+    """Nest each counterparty's ratings as ``ratings``, a list of rating records with these ``fields``.
 
     Ratings are sorted by the whole record; within one counterparty that is
     type, grade, validFrom, validTill in code point order.
@@ -46,7 +49,7 @@ def nest_ratings_into(counterparties: DataFrame, ratings: DataFrame, empty_if_mi
         on="id",
         into="ratings",
         child_key="counterpartyId",
-        value=RATING_FIELDS,
+        value=fields,
         empty_if_missing=empty_if_missing,
     )
 
@@ -113,7 +116,7 @@ def counterparty_xml(records: DataFrame, extra: list[Column] | None = None) -> C
 
 def counterparty_import_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counterparty import: ``(line_id, id, n_ratings, xml)`` per valid counterparty line."""
-    records = nest_ratings(spark, data_dir)
+    records = nest_ratings_into(counterparty_rows(spark, data_dir), rating_rows(spark, data_dir), fields=SHOWN_RATING_FIELDS)
     return records.select(
         "line_id",
         "id",
@@ -141,6 +144,32 @@ def import_counterparties(
         write_quarantine(spark, data_dir, (COUNTERPARTY, RATING), quarantine_dir)
 
 
+def counterparty_pieces(counterparties: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The export's records in pieces: ``line_id``, ``part``, the rating's fields and ``text``.
+
+    Part 0 opens a record, part 1 holds one rating and part 2 closes it. No list
+    of ratings is built, so a counterparty may have any number of them.
+    """
+    fields = [F.col(name) for name in SHOWN_RATING_FIELDS]
+    head = F.concat(F.lit("<counterparty>"), *(render_xml(counterparties, F.col(name), name) for name in ("id", "name", "type")))
+    rated = ratings.select(F.col("counterpartyId").alias("_rated")).distinct()
+    parents = counterparties.join(rated, counterparties["id"] == rated["_rated"], "left").select("line_id", head.alias("head"), F.col("_rated").isNotNull().alias("rated"))
+    none = [F.lit("").alias(name) for name in SHOWN_RATING_FIELDS]
+    opening = parents.select("line_id", F.lit(0).alias("part"), *none, F.concat("head", F.when(F.col("rated"), "<ratings>").otherwise("<ratings/>")).alias("text"))
+    closing = parents.select("line_id", F.lit(2).alias("part"), *none, F.concat(F.when(F.col("rated"), "</ratings>").otherwise(""), F.lit("</counterparty>")).alias("text"))
+    rating = render_xml(ratings, F.struct(*SHOWN_RATING_FIELDS), "rating")
+    lines = ratings.select("counterpartyId", *fields, rating.alias("text"))
+    children = counterparties.select("line_id", "id").join(lines, F.col("id") == F.col("counterpartyId")).select("line_id", F.lit(1).alias("part"), *fields, "text")
+    return opening.unionByName(children).unionByName(closing)
+
+
+def import_counterparties_in_pieces(spark: SparkSession, data_dir: str, out_dir: str, partitions: int | None = None) -> None:
+    """The counterparty import for records of any size: the same lines as :func:`import_counterparties`, written piece by piece."""
+    ratings = rating_rows(spark, data_dir, keep=())
+    pieces = counterparty_pieces(counterparty_rows(spark, data_dir), ratings)
+    write_markup_pieces(pieces, "line_id", ["part", *SHOWN_RATING_FIELDS], "text", out_dir, partitions)
+
+
 def counterparty_text_lines(spark: SparkSession, data_dir: str, label: str = "Counterparty",
                             rating_label: str = "Rating") -> DataFrame:
     """Each nested counterparty as ``Counterparty(id=.., ..., ratings=[Rating(...), ...])``."""

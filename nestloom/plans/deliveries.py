@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nestloom.functions.fields import strict_date
 from nestloom.plans.common import feed_lines
-from nestloom.plans.counterparties import counterparty_xml, nest_ratings_into
+from nestloom.plans.counterparties import SHOWN_RATING_FIELDS, counterparty_xml, nest_ratings_into
 from nestloom.sinks.text import write_lines
 from nestloom.sources.feeds import COUNTERPARTY, FEEDS, RATING, parse_feed
 
@@ -52,7 +52,7 @@ def counterparty_export_diff(spark: SparkSession, data_dir: str, since: dt.datet
     lines = landed(COUNTERPARTY).join(rated, "id", "left").withColumn("change", F.when(new, "added").when(F.col("rated"), "changed"))
     lines = lines.where("change is not null").select("line_id", "change", "id", "name", "type")
     wanted = ratings.join(lines.select(F.col("id").alias("counterpartyId")), "counterpartyId", "left_semi")
-    records = nest_ratings_into(lines, wanted)
+    records = nest_ratings_into(lines, wanted, fields=SHOWN_RATING_FIELDS)
     return records.select("line_id", "change", "id", F.size("ratings").cast("int").alias("n_ratings"), counterparty_xml(records).alias("xml"))
 
 
