@@ -1,12 +1,14 @@
 """Table operators: grouping children into lists, nest joins and rebalancing."""
 
+from nestloom.operators.lookups import frequent_keys, lookup
 from nestloom.operators.nest import (
     ChildSpec,
     empty_list,
     group_children,
     nest,
     nest_many,
+    summarize,
 )
 from nestloom.operators.partitioning import rebalance
 
-__all__ = ["ChildSpec", "empty_list", "group_children", "nest", "nest_many", "rebalance"]
+__all__ = ["ChildSpec", "empty_list", "frequent_keys", "group_children", "lookup", "nest", "nest_many", "rebalance", "summarize"]

@@ -176,6 +176,30 @@ def nest(
     return joined.select(*out_cols)
 
 
+def summarize(
+    parent: DataFrame,
+    child: DataFrame,
+    on: str,
+    aggregates: Mapping[str, Column],
+    child_key: str | None = None,
+    defaults: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Set columns on every ``parent`` row that are derived from its children, without building their list.
+
+    ``aggregates`` are aggregate expressions over the matching ``child`` rows,
+    by the name of the column that they set; Spark folds them while grouping, so
+    a parent may have any number of children. A parent without children gets
+    ``defaults``, or null.
+    """
+    grouped = child.where(child[child_key or on].isNotNull()).groupBy(child[child_key or on].alias(_KEY))
+    found = grouped.agg(*(c.alias(f"__{name}") for name, c in aggregates.items()), F.lit(True).alias(_CHILDREN))
+    if parent.schema[on].dataType != found.schema[_KEY].dataType:
+        raise TypeError(f"key types differ: {parent.schema[on].dataType.simpleString()} and {found.schema[_KEY].dataType.simpleString()}")
+    values = {name: F.when(F.col(_CHILDREN), F.col(f"__{name}")).otherwise((defaults or {}).get(name, F.lit(None))) for name in aggregates}
+    kept = [parent[name] for name in parent.columns if name not in values]
+    return parent.join(found, parent[on] == found[_KEY], "left").select(*kept, *(c.alias(name) for name, c in values.items()))
+
+
 def nest_many(parent: DataFrame, specs: Sequence[ChildSpec]) -> DataFrame:
     """Nest several child tables as sibling lists, one nest join per child.
 
