@@ -30,6 +30,7 @@ QUERIES = {
     "group_ratings_by_counterparty_agency": counterparties.group_ratings_by_counterparty_agency,
     "counterparty_text_lines": counterparties.counterparty_text_lines,
     "orphan_ratings": counterparties.orphan_ratings,
+    "orphan_id_corrections": counterparties.orphan_id_corrections,
     "duplicate_counterparty_ids": counterparties.duplicate_counterparty_ids,
     "counterparty_type_conformance": counterparties.counterparty_type_conformance,
     "type_list_xml": counterparties.type_list_xml,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nestloom.functions.text import PAREN, record_text
 from nestloom.functions.xml import render_xml, xml_attribute_escape
+from nestloom.operators.near_keys import nearest_keys
 from nestloom.operators.nest import group_children, nest
 from nestloom.operators.partitioning import rebalance
 from nestloom.plans.common import parsed_feed, write_quarantine
@@ -214,6 +215,21 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orphan_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in ratings and loans that no counterparty has, with the delivered ids that they most likely mean.
+
+    Those are all at the smallest distance, up to two typing mistakes away. An
+    id without one has a single row with null. ``ratings`` and ``loans`` count
+    what would be found again.
+    """
+    known = counterparty_rows(spark, data_dir).select("id")
+    rated = rating_rows(spark, data_dir).groupBy(F.col("counterpartyId").alias("id")).agg(F.count(F.lit(1)).alias("ratings"))
+    lent = read_table(spark, data_dir, "loans").where("counterparty_id is not null")
+    lent = lent.groupBy(F.col("counterparty_id").alias("id")).agg(F.count(F.lit(1)).alias("loans"))
+    orphans = rated.join(lent, "id", "full").join(known, "id", "left_anti").na.fill(0, ["ratings", "loans"])
+    return orphans.join(nearest_keys(orphans.select("id"), known, into="suggested_id"), "id", "left").select("id", "suggested_id", "distance", "ratings", "loans")
+
+
 def _loose_key(c: Column) -> Column:
     """An id with leading and trailing white space removed, lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
