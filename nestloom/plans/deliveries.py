@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from nestloom.functions.fields import strict_date
 from nestloom.plans.common import feed_lines
 from nestloom.plans.counterparties import SHOWN_RATING_FIELDS, counterparty_xml, nest_ratings_into
-from nestloom.sinks.text import write_lines
+from nestloom.session import new_work_dir
+from nestloom.sinks.even_files import write_even_files
+from nestloom.sinks.text import write_lines, write_table
+from nestloom.sinks.versions import publish, version_path
 from nestloom.sources.feeds import COUNTERPARTY, FEEDS, RATING, parse_feed
 
 SINCE = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
@@ -56,6 +59,40 @@ def counterparty_export_diff(spark: SparkSession, data_dir: str, since: dt.datet
     return records.select("line_id", "change", "id", F.size("ratings").cast("int").alias("n_ratings"), counterparty_xml(records).alias("xml"))
 
 
+def counterparty_export_before(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> DataFrame:
+    """The counterparty export over the lines that landed before a time, by default over all."""
+    def landed(layout, keep):
+        lines = feed_lines(spark, data_dir, layout)
+        return parse_feed(lines.where(F.col("received_at") < F.lit(before)) if before else lines, layout, keep=keep)
+
+    records = nest_ratings_into(landed(COUNTERPARTY, ("line_id",)), landed(RATING, ()), fields=SHOWN_RATING_FIELDS)
+    return records.select("line_id", "id", F.size("ratings").cast("int").alias("n_ratings"), counterparty_xml(records).alias("xml"))
+
+
+def publish_counterparty_export(spark: SparkSession, data_dir: str, root: str, before: dt.datetime | None = None) -> int:
+    """Publish the export as a new version in ``root``: XML lines in ``xml``, and a table of the same records in ``records``."""
+    def write(folder: str) -> None:
+        write_table(counterparty_export_before(spark, data_dir, before), f"{folder}/records")
+        write_lines(spark.read.parquet(f"{folder}/records"), "xml", f"{folder}/xml")
+
+    return publish(spark, root, write)
+
+
+def read_counterparty_export(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """The records of a published export, by default of the latest one; later publications don't change what is read."""
+    return spark.read.parquet(f"{version_path(spark, root, version)}/records")
+
+
+def export_counterparties_evenly(spark: SparkSession, data_dir: str, out_dir: str, files: int = 16) -> DataFrame:
+    """Write the counterparty export as text files of even size into ``out_dir``; returns each line's file and size.
+
+    The records are stored once under the shared folder, as their sizes are needed before they are written.
+    """
+    records = new_work_dir(spark, "export-records")
+    write_table(counterparty_export_before(spark, data_dir).select("line_id", "xml"), records)
+    return write_even_files(spark.read.parquet(records), "line_id", "xml", out_dir, files)
+
+
 def export_counterparty_diff(spark: SparkSession, data_dir: str, out_dir: str, since: dt.datetime = SINCE, until: dt.datetime = UNTIL) -> None:
     """Write the XML records that were added or changed between two times, replacing earlier output."""
     write_lines(counterparty_export_diff(spark, data_dir, since, until), "xml", out_dir)
