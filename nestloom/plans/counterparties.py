@@ -292,35 +292,35 @@ XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 
 def counterparty_document_xml(spark: SparkSession, data_dir: str, records_per_document: int = 10_000) -> DataFrame:
-    """The counterparty XML records wrapped into enveloped documents.
+    """The counterparty XML records wrapped into enveloped documents, one row for each.
 
     Each document is ``<?xml ...?><counterparties>...</counterparties>`` on
     one line and holds the records of one band of ``records_per_document``
     consecutive line ids, in line id order, so no document grows with the
     data set and no global ordering is needed.
     """
-    records = counterparty_import_xml(spark, data_dir).withColumn(
-        "document_no", F.floor(F.col("line_id") / F.lit(records_per_document)).cast("bigint")
-    )
-    grouped = records.groupBy("document_no").agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "xml"))).alias("_records")
-    )
-    body = F.array_join(F.col("_records").getField("xml"), "")
-    return grouped.select(
-        "document_no",
-        F.size("_records").cast("int").alias("n_counterparties"),
-        F.element_at("_records", 1).getField("line_id").alias("first_line_id"),
-        F.element_at("_records", -1).getField("line_id").alias("last_line_id"),
-        F.concat(F.lit(XML_DECLARATION + "<counterparties>"), body, F.lit("</counterparties>")).alias("xml"),
-    )
+    band = F.floor(F.col("line_id") / F.lit(records_per_document))
+    grouped = counterparty_import_xml(spark, data_dir).groupBy(band).agg(F.sort_array(F.collect_list(F.struct("line_id", "xml"))).alias("records"))
+    body = F.array_join(F.col("records").getField("xml"), "")
+    return grouped.select(F.concat(F.lit(XML_DECLARATION + "<counterparties>"), body, F.lit("</counterparties>")).alias("xml"))
 
 
 def export_counterparty_documents(spark: SparkSession, data_dir: str, out_dir: str,
                                   records_per_document: int = 10_000) -> None:
-    """Write each enveloped document into its own file under ``out_dir/document_no=N/``."""
-    docs = counterparty_document_xml(spark, data_dir, records_per_document)
-    (docs.select("document_no", F.col("xml").alias("value")).repartition("document_no")
-         .write.mode("overwrite").partitionBy("document_no").text(out_dir))
+    """Write the records as XML documents into ``out_dir``, replacing it: one file each, with about ``records_per_document`` records.
+
+    A document's records stand on lines of their own between its opening and
+    closing line, so no document is built as one value.
+    """
+    records = counterparty_import_xml(spark, data_dir)
+    files = max(1, -(-counterparty_rows(spark, data_dir).count() // records_per_document))
+    file_no = F.pmod(F.xxhash64("line_id"), F.lit(files)).cast("int")
+    envelope = spark.range(files).select(F.col("id").cast("int").alias("file_no"), F.explode(F.array(
+        F.struct(F.lit(0).alias("part"), F.lit(XML_DECLARATION + "<counterparties>").alias("value")),
+        F.struct(F.lit(2).alias("part"), F.lit("</counterparties>").alias("value")),
+    )).alias("line")).select("file_no", "line.*")
+    lines = records.select(file_no.alias("file_no"), F.lit(1).alias("part"), F.col("xml").alias("value")).union(envelope)
+    lines.repartitionById(files, "file_no").sortWithinPartitions("file_no", "part").select("value").write.mode("overwrite").text(out_dir)
 
 
 def rebalance_partitions(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:

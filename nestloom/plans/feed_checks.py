@@ -153,10 +153,11 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("blank")).alias("blank"),
         F.min("received_at").alias("received_at"),
     )
+    # Only the number of each text's first line is kept; its file is looked up afterwards.
+    first_lines = r.groupBy("feed", "line").agg(F.min("line_id").alias("line_id"))
     first_seen = (
-        r.groupBy("feed", "line")
-        .agg(F.min(F.struct("line_id", "file_name")).alias("_first"))
-        .groupBy(F.col("feed").alias("_feed"), F.col("_first.file_name").alias("_first_file"))
+        first_lines.join(r.select("feed", "line_id", "file_name"), ["feed", "line_id"])
+        .groupBy(F.col("feed").alias("_feed"), F.col("file_name").alias("_first_file"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )
     joined = per_file.join(

@@ -181,12 +181,24 @@ def test_write_lines_then_read_back(spark, tmp_path):
 
 def test_documents_envelope_every_record_once(spark, cp_data):
     docs = counterparties.counterparty_document_xml(spark, cp_data, records_per_document=2).collect()
-    assert sorted(d.n_counterparties for d in docs) == [1, 1, 2]
+    assert docs[0].asDict().keys() == {"xml"} and len(docs) == 3
     seen = []
     for d in docs:
         assert d.xml.startswith('<?xml version="1.0" encoding="UTF-8"?><counterparties>')
         root = ET.fromstring(d.xml.split("?>", 1)[1])
-        assert root.tag == "counterparties" and len(root) == d.n_counterparties <= 2
+        assert root.tag == "counterparties" and 1 <= len(root) <= 2
         seen.extend(ET.tostring(child, encoding="unicode") for child in root)
     assert len(seen) == len(EXPECTED_XML)
     assert sorted(ET.fromstring(x).find("id").text for x in seen) == sorted(EXPECTED_XML)
+
+
+def test_document_files_hold_every_record_once(spark, cp_data, tmp_path):
+    out = tmp_path / "docs"
+    for size in (1, 2):  # the second run replaces the first one's files
+        counterparties.export_counterparty_documents(spark, cp_data, str(out), records_per_document=size)
+    files = sorted(out.glob("part-*"))
+    assert len(files) == 2 and not list(out.glob("*=*"))
+    roots = [ET.fromstring(f.read_bytes()) for f in files]
+    seen = [ET.tostring(child, encoding="unicode").strip() for root in roots for child in root]
+    assert {root.tag for root in roots} == {"counterparties"}
+    assert sorted(ET.fromstring(x).find("id").text for x in seen) == sorted(EXPECTED_XML)
