@@ -146,10 +146,11 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
     signature by ``marks``). ``runs_of`` takes rows (content, at) and returns
     (content, runs): the distinct hashes of the content's word runs.
     """
-    each = items.select("content", "at", F.explode("buckets").alias("bucket"))
-    full = each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    # both uses of these rows need the same columns in the same places, so they are shuffled once
+    each = items.select("content", F.explode("buckets").alias("bucket")).repartition("bucket")
+    full = each.groupBy("bucket").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("bucket")
     shared = stored(each.join(full, "bucket"), "buckets")
-    runs = stored(runs_of(shared.select("content", "at").distinct()), "runs")
+    runs = stored(runs_of(items.select("content", "at").join(shared.select("content").distinct(), "content")), "runs")
     orders = [F.struct(F.xxhash64(F.lit(k), "content"), "content") for k in range(2)]
     first = shared.groupBy("bucket").agg(F.array(*(F.min(order)["content"] for order in orders)).alias("leaders"))
     led = shared.join(first.select("bucket", F.explode("leaders").alias("leader")), "bucket").where("content != leader")
