@@ -188,7 +188,7 @@ def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
         for batch in batches:
             texts = [t or "" for t in (batch["id"].field(text) if inside else batch["text"]).to_pylist()]
             for start, stop in _ranges(texts, 32_000_000 // max(n, 4)):
-                parts = [_scored(texts[start + a : start + b], model, scores) for a, b in _ranges(texts[start:stop], 4_000_000 // max(n, 4))]
+                parts = [_scored(texts[start + a : start + b], model, scores) for a, b in _ranges(texts[start:stop], 1_000_000 // max(n, 4))]
                 sizes, found, count = (np.concatenate([p[i] for p in parts]) for i in range(3))
                 of = np.repeat(np.arange(len(sizes)), sizes)
                 lang = viterbi(found, sizes) if n else np.zeros(len(of), np.int64)
@@ -205,6 +205,7 @@ def label(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
                     "id": batch["id"][start:stop], "lang_pred": names.take(pa.array(np.where(total > 0, top, n))),
                     "score": np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0), "spans": pa.ListArray.from_arrays(offsets, spans),
                 })
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(doc_id).alias("id"), *([] if inside else [F.col(text).alias("text")]))
     added = StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:long,words:long>>")
