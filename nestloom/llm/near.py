@@ -142,9 +142,9 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
     """``content`` and ``label`` for each content that is similar to another; contents without a link are left out.
 
     ``items`` has a row for each distinct content: ``content`` (long), ``at``
-    (where its text is), ``buckets`` (array of long) and ``mark`` (its
-    signature by ``marks``). ``runs_of`` takes rows (content, at) and returns
-    (content, runs): the distinct hashes of the content's word runs.
+    (where its text is) and ``buckets`` (array of long). ``runs_of`` takes rows
+    (content, at) and returns (content, runs): the distinct hashes of the
+    content's word runs. One of both also has ``mark``, its signature by ``marks``.
     """
     # both uses of these rows need the same columns in the same places, so they are shuffled once
     each = items.select("content", F.explode("buckets").alias("bucket")).repartition("bucket")
@@ -155,12 +155,14 @@ def similar(items: DataFrame, runs_of: Callable[[DataFrame], DataFrame], thresho
     first = shared.groupBy("bucket").agg(F.array(*(F.min(order)["content"] for order in orders)).alias("leaders"))
     led = shared.join(first.select("bucket", F.explode("leaders").alias("leader")), "bucket").where("content != leader")
     pairs = led.select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct()
-    pairs = pairs.join(runs.toDF("b", "runs"), "b").join(runs.toDF("a", "other"), "a")
+    own = runs.select("content", "runs")
+    pairs = pairs.join(own.toDF("b", "runs"), "b").join(own.toDF("a", "other"), "a")
     common = F.size(F.array_intersect("runs", "other"))
     alike = pairs.where(common >= F.lit(threshold) * (F.size("runs") + F.size("other") - common) - 1e-9)
     links = stored(alike.select("a", "b"), "links")
     labels = None if links.isEmpty() else components(links).toDF("content", "label")
-    more = stored(_links_left(shared, runs.join(items.select("content", "mark"), "content"), labels, threshold), "links")
+    known = runs if "mark" in runs.columns else runs.join(items.select("content", "mark"), "content")
+    more = stored(_links_left(shared, known, labels, threshold), "links")
     if not more.isEmpty():
         labels = components(more if labels is None else labels.toDF("a", "b").union(more)).toDF("content", "label")
     return items.select("content", F.col("content").alias("label")).limit(0) if labels is None else labels

@@ -3,6 +3,10 @@
 A paragraph is a line of the text. Signatures of its runs of five words are cut
 into bands tuned for high recall, colliding paragraphs are compared by exact
 Jaccard similarity, and all but the first paragraph of each component can go.
+
+A passage can also repeat inside long lines that are otherwise different. So
+pieces of long lines are looked up too. Where a piece begins depends only on the
+words near by, and any ``PASSAGE`` words in a row hold a whole piece.
 """
 
 from __future__ import annotations
@@ -19,11 +23,13 @@ from nestloom.llm import near
 from nestloom.llm.common import chunks, mixed, shingles, stored, texts_of
 from nestloom.llm.dart_minhash import buckets
 
-COORDINATES = 80
+COORDINATES = 44
 THRESHOLD = 0.8
 RECALL = 0.995
 #: Shorter paragraphs recur by chance or custom and stay.
 LEAST_WORDS = 10
+#: Words of a piece, and how long a passage inside longer lines must be to be found for certain.
+PIECE, PASSAGE = 25, 50
 _SEEDS = mixed(np.arange(1, COORDINATES + 1)) | np.uint64(1)
 
 
@@ -47,6 +53,29 @@ def minhash(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack([np.minimum.reduceat(short * seed, starts) for seed in _SEEDS], axis=1)
 
 
+def pieces(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces of paragraphs: their paragraph, first word (from 0) and a hash of their words.
+
+    Among ``PASSAGE - PIECE + 1`` runs in a row the one with the least hash is a
+    piece, so two texts that share a passage choose the same ones in it. A piece
+    that repeats in its paragraph is given once.
+    """
+    codes, sizes = shingles(parts, PIECE)
+    width = PASSAGE - PIECE + 1
+    if len(codes) < width:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    of, starts = np.repeat(np.arange(len(parts)), sizes), np.cumsum(sizes) - sizes
+    first = np.flatnonzero(of[: len(of) - width + 1] == of[width - 1 :])
+    least = np.lib.stride_tricks.sliding_window_view(codes, width)
+    at = np.unique(np.concatenate([some + least[some].argmin(axis=1) for some in np.array_split(first, len(first) // 100_000 + 1)]))
+    content = (codes[at] >> np.uint64(1)).astype(np.int64)
+    order = np.lexsort((at, content, of[at]))
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(content[order]) != 0) | (np.diff(of[at][order]) != 0)
+    kept = np.sort(order[new])
+    return of[at[kept]], at[kept] - starts[of[at[kept]]], content[kept]
+
+
 def _signer(count: int, rows: int, least: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +88,13 @@ def _signer(count: int, rows: int, least: int):
                 found = buckets(signature, count, rows)
                 lists = pa.ListArray.from_arrays(np.arange(0, len(parts) * count + 1, count, dtype=np.int32), found.reshape(-1))
                 content = [xxhash.xxh3_64_intdigest(p) >> 1 for p in parts]
-                yield pa.record_batch({"id": batch["id"][a:b].take(pa.array(of)), "line": line, "words": words, "content": pa.array(content, pa.int64()), "buckets": lists, "mark": near.marks(signature)})
+                ids = batch["id"][a:b]
+                yield pa.record_batch({"id": ids.take(pa.array(of)), "line": line, "first": pa.nulls(len(parts), pa.int64()), "words": words, "content": pa.array(content, pa.int64()), "buckets": lists})
+                long = np.flatnonzero(words >= PASSAGE)
+                if len(long):
+                    part, first, content = pieces([parts[i] for i in long])
+                    part, n = long[part], len(first)
+                    yield pa.record_batch({"id": ids.take(pa.array(of[part])), "line": line[part], "first": first, "words": np.full(n, PIECE), "content": content, "buckets": pa.nulls(n, lists.type)})
 
     return sign
 
@@ -78,7 +113,8 @@ def _runs(least: int):
                 if found:
                     codes, sizes = shingles(list(found.values()))
                     split = np.split(codes.astype(np.int64), np.cumsum(sizes)[:-1])
-                    yield pa.record_batch({"content": pa.array(list(found), pa.int64()), "runs": pa.array([np.unique(x) for x in split], pa.list_(pa.int64()))})
+                    marks = near.marks(minhash(codes, sizes))
+                    yield pa.record_batch({"content": pa.array(list(found), pa.int64()), "runs": pa.array([np.unique(x) for x in split], pa.list_(pa.int64())), "mark": marks})
 
     return runs
 
@@ -86,32 +122,44 @@ def _runs(least: int):
 def repeated_paragraphs(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD, least_words: int = LEAST_WORDS
 ) -> DataFrame:
-    """One row for each paragraph that another document has too: id, ``line`` (from 0), ``n_words``, ``class_id``, ``class_docs``, ``keep``.
-
-    ``keep`` marks the occurrence with the smallest id and line of each class;
-    the others can be removed. Paragraphs below ``least_words`` words and those
-    repeated in one document only are left out, as are null and empty texts and
-    rows without an id. Ids are numbers and unique.
+    """One row for each paragraph or piece that another document has too.
+
+    Columns: id, ``line`` (from 0), ``first_word`` (from 0, of a piece of the
+    line; null for a whole line), ``n_words``, ``class_id``, ``class_docs`` and
+    ``keep``, which marks the occurrence with the smallest id, line and word of
+    each class; the others can be removed. Pieces are only given where the whole
+    line has no row. They overlap or touch, so that together they cover a
+    passage up to its ends.
+
+    Paragraphs below ``least_words`` words and those repeated in one document
+    only are left out, as are null and empty texts and rows without an id. Ids
+    are numbers and unique.
     """
     count, rows = near.bands(threshold, COORDINATES, RECALL)
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = source.mapInArrow(_signer(count, rows, least_words), "id long, line long, words long, content long, buckets array<long>, mark binary")
+    signed = source.mapInArrow(_signer(count, rows, least_words), "id long, line long, first long, words long, content long, buckets array<long>")
     signed = stored(signed, "paragraphs")
-    items = signed.groupBy("content", "buckets", "mark").agg(F.min("id").alias("at"))
+    items = stored(signed.where("buckets is not null").groupBy("content", "buckets").agg(F.min("id").alias("at")), "contents")
 
     def runs_of(wanted: DataFrame) -> DataFrame:
         lists = wanted.groupBy(F.col("at").alias("id")).agg(F.collect_set("content").alias("wanted"))
-        return source.join(lists, "id").select("text", "wanted").mapInArrow(_runs(least_words), "content long, runs array<long>").dropDuplicates(["content"])
+        found = source.join(lists, "id").select("text", "wanted").mapInArrow(_runs(least_words), "content long, runs array<long>, mark binary")
+        return found.dropDuplicates(["content"])
 
     labels = near.similar(items, runs_of, threshold)
-    found = signed.select("id", "line", "words", "content").join(labels, "content", "left")
-    found = found.select("id", "line", "words", F.coalesce("label", "content").alias("class_id"))
-    # the smallest id and line first; ids are compared before lines
+    places = signed.select("id", "line", "first", "words", "content")
+    common = places.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    # a content without a similar one is its own class
+    classed = labels.union(common.select("content", F.col("content").alias("label"))).groupBy("content").agg(F.min("label").alias("class_id"))
+    found = stored(places.join(classed, "content").drop("content"), "repeated")
     classes = found.groupBy("class_id").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    kept = found.join(classes, "class_id")
-    first = kept.where("id = low").groupBy("class_id").agg(F.min("line").alias("first"))
-    docs_of = kept.select("class_id", "id").distinct().groupBy("class_id").agg(F.count("*").alias("class_docs"))
-    return kept.join(first, "class_id").join(docs_of, "class_id").select(
-        F.col("id").alias(doc_id), "line", F.col("words").alias("n_words"), "class_id", "class_docs",
-        ((F.col("id") == F.col("low")) & (F.col("line") == F.col("first"))).alias("keep"),
+    kept = found.join(classes.select("class_id"), "class_id")
+    whole = kept.where("first is null").select("id", "line")
+    kept = stored(kept.where("first is null").union(kept.where("first is not null").join(whole, ["id", "line"], "left_anti").select(kept.columns)), "repeated")
+    of = kept.groupBy("class_id", "id").agg(F.min(F.struct("line", F.coalesce("first", F.lit(0)).alias("first"))).alias("place"))
+    of = of.groupBy("class_id").agg(F.count("*").alias("class_docs"), F.min(F.struct("id", "place")).alias("least"))
+    place = F.struct("id", F.struct("line", F.coalesce("first", F.lit(0)).alias("first")))
+    return kept.join(of, "class_id").select(
+        F.col("id").alias(doc_id), "line", F.col("first").alias("first_word"), F.col("words").alias("n_words"), "class_id", "class_docs",
+        (place == F.col("least")).alias("keep"),
     )

@@ -172,6 +172,54 @@ def test_repeated_paragraphs(spark, none):
     assert paragraphs.repeated_paragraphs(none).count() == 0
 
 
+def test_passages_inside_long_lines(spark):
+    """Every passage of 50 words that two otherwise different lines share is found, and nothing else."""
+    rng = random.Random(12)
+    rows, places = [], {}
+    for k in range(40):
+        passage = words(rng, 50 + k % 3 * 30)
+        for i in (2 * k, 2 * k + 1):
+            before = rng.randrange(0, 150)
+            rows.append((i, f"{words(rng, 5)}\n{words(rng, before)} {passage.title() if i % 2 else passage} {words(rng, 200 - before)}"))
+            places[i] = (before, before + len(passage.split()))
+    rows += [(100 + i, words(rng, 300)) for i in range(20)] + [(200, "again " * 500), (201, None), (None, rows[0][1])]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"] for r in found} == set(places)
+    for i, (start, end) in places.items():
+        own = sorted(r["first_word"] for r in found if r["doc_id"] == i)
+        assert all(start <= a and a + paragraphs.PIECE <= end for a in own)
+        # pieces follow each other without gaps of more than a word; the last one lies in the last 50 words
+        assert all(b - a <= paragraphs.PIECE + 1 for a, b in zip([start, *own], own)) and end - own[-1] <= paragraphs.PASSAGE
+        assert {r["keep"] for r in found if r["doc_id"] == i} == {i % 2 == 0} and {r["line"] for r in found if r["doc_id"] == i} == {1}
+
+
+def test_repeated_paragraphs_equal_brute_force(spark):
+    rng = random.Random(14)
+    base = [words(rng, rng.randrange(10, 48)).split() for _ in range(12)]
+    rows = []
+    for i in range(60):
+        lines = []
+        for words_of in rng.sample(base, 3):
+            line = list(words_of)
+            for _ in range(rng.randrange(3)):
+                line[rng.choice([0, -1, rng.randrange(len(line))])] = words(rng, 1)
+            lines.append(" ".join(line))
+        rows.append((i, "\n".join(lines)))
+    lines = {(i, k): runs(line) for i, t in rows for k, line in enumerate(t.split("\n"))}
+    label = {x: x for x in lines}
+    for a, b in itertools.combinations(lines, 2):
+        one, other = {x[0] for x in lines[a]}, {x[0] for x in lines[b]}
+        if len(one & other) >= 0.8 * len(one | other) and label[a] != label[b]:
+            low, high = sorted((label[a], label[b]))
+            label = {x: low if y == high else y for x, y in label.items()}
+    docs_of = collections.defaultdict(set)
+    for x, y in label.items():
+        docs_of[y].add(x[0])
+    want = {(*x, len(docs_of[y]), x == y) for x, y in label.items() if len(docs_of[y]) > 1}
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["line"], r["class_docs"], r["keep"]) for r in found} == want
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(20, 21)], "a long, b long")
     assert {r["node"]: r["label"] for r in near.components(links).collect()} == {i: 0 for i in range(10)} | {20: 20, 21: 20}
