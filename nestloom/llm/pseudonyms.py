@@ -24,8 +24,12 @@ CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 #: In the order in which they are tried.
 FORMATS = {"email": EMAIL, "secret": HEX_SECRET, "phone": PHONE, "address": ADDRESS, "date": DATE, "social": SOCIAL, "card": CARD}
 _ANY = "|".join(FORMATS.values())
-#: Dates are permuted among the 250 * 292 days from 1900-01-01 to 2099-11-12.
+#: Dates are permuted among the 250 * 292 days from 1900-01-01 to 2099-11-12, earlier and later ones within as many days each.
 _DAYS = (250, 292)
+#: The first and last such span that lies between the years 1 and 9999, counted from the one that begins in 1900.
+_SPANS = (-9, 39)
+#: Social security numbers have 898 areas (001 to 899 without 666), 99 groups and 9999 serial numbers.
+_AREAS, _GROUPS, _SERIALS = 898, 99, 9999
 #: Dates written month first are permuted among the 220 * 201 days after the 12th from 1900-01-13 to 2099-11-20.
 _LATE_DAYS = (220, 201)
 
@@ -101,8 +105,9 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    # the country code stays and has no part in the rest, so a number with and without it stays linked
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[^\d])", 0)
-    return F.concat(country, _permuted_form(F.substr(value, F.length(country) + 1), r"\d", 10, key, "phone", country))
+    return F.concat(country, _permuted_form(F.substr(value, F.length(country) + 1), r"\d", 10, key, "phone"))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -144,18 +149,27 @@ def _date(value: Column, key: str) -> Column:
     iso = F.when(value.contains("-"), value).otherwise(F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
     day = F.datediff(iso.try_cast("date"), F.lit("1900-01-01").cast("date"))
     size = _DAYS[0] * _DAYS[1]
-    done = feistel(F.floor(day / _DAYS[1]), day % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]), key, F.lit("date"))
-    new = lambda d: F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (d["l"] * _DAYS[1] + d["r"]).cast("int")), "yyyy-MM-dd")
+    span, place = F.floor(day / size), F.pmod(day, F.lit(size))
+    tweak = F.when(span == 0, "date").otherwise(F.concat_ws("|", F.lit("date"), span))
+    done = feistel(F.floor(place / _DAYS[1]), place % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]), key, tweak)
+    new = lambda d: F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (span * size + d["l"] * _DAYS[1] + d["r"]).cast("int")), "yyyy-MM-dd")
     in_form = lambda t: F.when(form == "yyyy-MM-dd", t).otherwise(
         F.concat(F.substring(t, 9, 2), F.substring(value, 3, 1), F.substring(t, 6, 2), F.substring(value, 3, 1), F.substring(t, 1, 4))
     )
-    day_first = F.when((day >= 0) & (day < size), _bound(_bound(done, new), in_form))
+    day_first = F.when(span.between(*_SPANS), _bound(_bound(done, new), in_form))
     return day_first.when(value.contains("/") & day.isNull(), _month_first(value, key)).otherwise(value)
 
 
 def _social(value: Column, key: str) -> Column:
     valid = ~value.rlike("^(000|666|9)|-00-|-0000$")
-    return F.when(valid, _permuted_form(value, r"\d", 10, key, "social")).otherwise(value)
+    part = lambda at, n: F.substring(value, at, n).cast("int")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    done = feistel(area, (part(5, 2) - 1) * _SERIALS + part(8, 4) - 1, F.lit(_AREAS), F.lit(_GROUPS * _SERIALS), key, F.lit("social"))
+    shown = lambda d: F.concat_ws(
+        "-", F.lpad((d["l"] + F.when(d["l"] < 665, 1).otherwise(2)).cast("string"), 3, "0"),
+        F.lpad((F.floor(d["r"] / _SERIALS) + 1).cast("string"), 2, "0"), F.lpad((d["r"] % _SERIALS + 1).cast("string"), 4, "0"),
+    )
+    return F.when(valid, _bound(done, shown)).otherwise(value)
 
 
 def _card(value: Column, key: str) -> Column:
