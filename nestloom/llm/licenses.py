@@ -4,7 +4,8 @@ A paragraph classifier, trained here on example sentences, on variations of
 them and on ordinary paragraphs of the corpus, reads sparse one- and two-word
 features. Its probabilities are calibrated on examples that it was not trained
 on. A prediction counts only if the paragraph also shares enough of its words'
-runs with an example of the family; other licence language is ``unknown``.
+runs with an example of the family, and has the family's name where the example
+has it; other licence language is ``unknown``.
 Lines are classified alone, and neighbouring ones together where a notice is
 wrapped, also in comments.
 """
@@ -30,10 +31,29 @@ EXAMPLES = {
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.", "Licensed under the AGPL, version 3 or later."],
+    "epl": ["Licensed under the Eclipse Public License, version 2.0.", "This program is made available under the terms of the Eclipse Public License 2.0."],
     "cc0": ["Dedicated to the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0."],
     "unknown": ["All rights reserved.", "Licensed under the terms of the vendor agreement.", "Use of this work is subject to the license terms of its owner.", "This software is proprietary and licensed, not sold.", "Licensed under the Example Community License."],
 }
-#: At most so many ordinary paragraphs are trained on.
+#: How statements name each family, as words without punctuation.
+NAMES = {
+    "apache-2.0": ["apache"], "mit": ["mit"], "gpl": ["gnu general", "gpl"], "lgpl": ["lesser general", "lgpl"], "agpl": ["affero", "agpl"],
+    "bsd": ["bsd"], "mpl": ["mozilla", "mpl"], "epl": ["eclipse", "epl"], "cc0": ["cc0"],
+    "cc-by": ["cc by", "attribution"], "cc-by-sa": ["by-sa", "attribution-sharealike"], "cc-by-nc": ["by-nc", "attribution-noncommercial"],
+    "cc-by-nd": ["by-nd", "attribution-noderivatives"], "cc-by-nc-sa": ["by-nc-sa", "attribution-noncommercial-sharealike"],
+    "cc-by-nc-nd": ["by-nc-nd", "attribution-noncommercial-noderivatives"],
+}
+#: Identifiers that source files give after this word, by their beginning.
+TAG = b"spdx-license-identifier"
+TAGS = {
+    "apache-2.0": "apache-2", "mit": "mit", "gpl": "gpl-", "lgpl": "lgpl-", "agpl": "agpl-", "bsd": "bsd-", "mpl": "mpl-", "epl": "epl-", "cc0": "cc0-",
+    "cc-by": "cc-by-4", "cc-by-sa": "cc-by-sa-", "cc-by-nc": "cc-by-nc-4", "cc-by-nd": "cc-by-nd-", "cc-by-nc-sa": "cc-by-nc-sa-", "cc-by-nc-nd": "cc-by-nc-nd-",
+}
+#: About so many ordinary paragraphs are trained on.
 ORDINARY = 4000
 CERTAIN, SHARED = 0.5, 0.5
 _PLAIN = bytes.maketrans(b",.;:()/!?\"'", b" " * 11)
@@ -76,9 +96,15 @@ def _varied(words: list[bytes], some: list[bytes], rng: np.random.Generator) ->
 
 
 def train(docs: DataFrame, text: str = "text", ordinary: int = ORDINARY) -> Model:
-    """Train on ``EXAMPLES`` and on up to ``ordinary`` paragraphs of the corpus, chosen by a hash, that don't speak of licences."""
+    """Train on ``EXAMPLES`` and on about ``ordinary`` different paragraphs of the corpus that don't speak of licences.
+
+    Those whose hash is below a threshold are taken, so about as many reach the
+    driver from a corpus of any size.
+    """
     lines = docs.select(F.explode(F.split(text, "\n")).alias("line")).where(~F.lower("line").rlike("licen[cs]|copyright|rights reserved|cc by|cc0") & F.col("line").rlike(r"\S"))
-    found = lines.select(F.substring("line", 1, 2000).alias("line"), F.xxhash64("line").alias("h")).orderBy("h", "line").limit(ordinary)
+    hashed = lines.select("line", F.xxhash64("line").alias("h"))
+    n = max(hashed.agg(F.approx_count_distinct("h", 0.02)).first()[0], 1)
+    found = hashed.where(F.col("h") < int(-(2**63) + min(ordinary / n, 1) * (2**64 - 2**12))).distinct().orderBy("h", "line")
     plain = [_words(r["line"].encode()) for r in found.collect()]
     families, rng = [*EXAMPLES, ""], np.random.default_rng(3)
     examples = [(i, _words(s.encode())) for i, f in enumerate(EXAMPLES) for s in EXAMPLES[f]]
@@ -123,8 +149,32 @@ def _runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + 2]) for i in range(max(1, len(words) - 1))}
 
 
-_PAIRS = {f: [_runs(_words(s.encode())) for s in EXAMPLES[f]] for f in EXAMPLES if f != "unknown"}
-_KNOWN = set().union(*(e for known in _PAIRS.values() for e in known))
+def _named(family: str, words: list[bytes]) -> bool:
+    text = b" %s " % b" ".join(words)
+    return any(b" %s " % name.encode() in text for name in NAMES.get(family, ()))
+
+
+def _confirmed(family: str, words: list[bytes], examples: list[tuple[set, bool]]) -> float:
+    """The largest share of an example's word pairs in a statement; examples that name the family need its name there."""
+    own, named = _runs(words), _named(family, words)
+    return max((len(own & pairs) / len(pairs) for pairs, names in examples if named or not names), default=0.0)
+
+
+def _tagged(words: list[bytes]) -> str | None:
+    """The family of the identifier after ``TAG``, if the line has one; ``unknown`` if it isn't known."""
+    if TAG not in words[:-1]:
+        return None
+    tag = words[words.index(TAG) + 1].decode() + "-"
+    return next((family for family, start in TAGS.items() if tag.startswith(start)), "unknown")
+
+
+def _examples(family: str) -> list[tuple[set, bool]]:
+    """The word pairs of each example of a family, and whether it names the family."""
+    return [(_runs(words), _named(family, words)) for words in (_words(s.encode()) for s in EXAMPLES[family])]
+
+
+_PAIRS = {f: _examples(f) for f in EXAMPLES if f != "unknown"}
+_KNOWN = set().union(*(pairs for known in _PAIRS.values() for pairs, _ in known))
 
 
 def _uncommented(words: list[bytes]) -> list[bytes]:
@@ -145,8 +195,9 @@ def _wrapped(lines: list[list[bytes]]) -> list[tuple[int, int, str, float]]:
     starts = [0, *ends[:-1]]
     found = []
     for family, known in _PAIRS.items():
-        for example in known:
-            if len(own & example) < SHARED * len(example):
+        named = _named(family, words)
+        for example, names in known:
+            if names > named or len(own & example) < SHARED * len(example):
                 continue
             share = lambda a, b: len(example.intersection(zip(words[starts[a] : ends[b - 1]], words[starts[a] + 1 : ends[b - 1]]))) / len(example)
             # a line counts with the word before it, so that a pair can go over the line's end
@@ -171,8 +222,10 @@ def _wrapped(lines: list[list[bytes]]) -> list[tuple[int, int, str, float]]:
 def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each licence statement: id, ``line`` (from 0), ``family``, ``probability``, ``shared`` and ``statement``.
 
-    ``shared`` is the share of an example's word pairs that the statement has.
-    A statement over several lines has the number of its first one.
+    ``shared`` is the share of an example's word pairs that the statement has,
+    ``probability`` that of the family among those that examples confirm.
+    A statement over several lines has the number of its first one. An
+    identifier after ``TAG`` names its family by itself, whatever the model says.
     Null and empty texts have no statements; repeated rows are scanned each.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
@@ -206,8 +259,8 @@ def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "tex
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = held.value
-        shown = {f: [_runs(_words(s.encode())) for s in EXAMPLES[f]] for f in EXAMPLES}
-        none = len(m.families) - 1
+        shown = {f: _examples(f) for f in EXAMPLES}
+        none, unknown = len(m.families) - 1, m.families.index("unknown")
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 some = batch.slice(at, 1000)
@@ -219,15 +272,18 @@ def scan(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "tex
                             lines.append(_words(part))
                 rows = []
                 p = chances(m, lines)
-                for r in np.flatnonzero(p[:, none] < 1 - CERTAIN):
-                    own = _runs(lines[r])
-                    best = int(p[r, :none].argmax())
-                    shared = max(len(own & e) / len(e) for e in shown[m.families[best]])
-                    family = m.families[best] if shared >= SHARED and p[r, best] >= CERTAIN else "unknown"
-                    if family == "unknown" and not {b"license", b"licensed", b"licence", b"licenced", b"copyright", b"rights"} & set(lines[r]):
+                tags = {r: tag for r, line in enumerate(lines) if TAG in line and (tag := _tagged(line))}
+                for r in sorted({*np.flatnonzero(p[:, none] < 1 - CERTAIN).tolist(), *tags}):
+                    # the model chooses between the families that an example confirms, and unknown
+                    like = np.array([_confirmed(f, lines[r], shown[f]) for f in m.families[:none]])
+                    may = p[r, :none] * ((like >= SHARED) | (np.arange(none) == unknown))
+                    best, whole = int(may.argmax()), may.sum()
+                    chance, shared = float(may[best] / whole) if whole else 0.0, float(like[best])
+                    family = tags.get(r, m.families[best] if chance >= CERTAIN else "unknown")
+                    if r not in tags and family == "unknown" and not {b"license", b"licensed", b"licence", b"licenced", b"copyright", b"rights"} & set(lines[r]):
                         continue
                     i, k, part = where[r]
-                    rows.append((i, k, family, float(p[r, best]), shared, part.decode()))
+                    rows.append((i, k, family, chance, shared, part.decode()))
                 rows = with_wrapped(m, where, lines, rows)
                 rows = [(some["id"][i].as_py(), *rest) for i, *rest in rows]
                 if rows:

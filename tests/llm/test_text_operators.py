@@ -124,6 +124,32 @@ def test_licence_statements(spark, rows, none):
     assert licenses.scan(none, licenses.train(none)).count() == 0
 
 
+STATEMENTS = {
+    "cc-by-nc-sa": "Licensed under CC BY-NC-SA 4.0.", "cc-by-nd": "Licensed under CC BY-ND 4.0.", "cc-by": "Licensed under CC BY 4.0.",
+    "agpl": "This work is licensed under the GNU Affero General Public License, version 3.", "gpl": "Licensed under the GNU General Public License, version 2.",
+    "epl": "Licensed under the Eclipse Public License, version 2.0.", "mpl": "Licensed under the Mozilla Public License, version 2.0.",
+    "bsd": "Released under the BSD 3-Clause License.", "apache-2.0": "This project is released under the Apache 2.0 license.",
+}
+
+
+def test_licence_families_left_out_of_training_are_unknown(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, text string")
+    said = spark.createDataFrame([(i, s) for i, s in enumerate(STATEMENTS.values())], "doc_id long, text string").coalesce(1)
+    found = lambda: [r["family"] for r in licenses.scan(said, licenses.train(docs)).orderBy("doc_id").collect()]
+    assert found() == list(STATEMENTS)
+    for left_out in ({"cc-by-nc-sa", "agpl", "epl", "bsd"}, {"cc-by-nd", "gpl", "mpl", "apache-2.0"}):
+        with monkeypatch.context() as m:
+            m.setattr(licenses, "EXAMPLES", {f: e for f, e in licenses.EXAMPLES.items() if f not in left_out})
+            assert found() == ["unknown" if f in left_out else f for f in STATEMENTS]
+
+
+def test_licence_identifiers(spark, rows):
+    said = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-2.0-or-later", "SPDX-License-Identifier: CC-BY-NC-SA-4.0", "SPDX-License-Identifier: Made-Up-1.0"]
+    docs = spark.createDataFrame([(r[0], r[1]) for r in rows] + [(-i, s) for i, s in enumerate(said, 1)], "doc_id long, text string")
+    found = {r["doc_id"]: r["family"] for r in licenses.scan(docs, licenses.train(docs)).collect()}
+    assert found == {-1: "mit", -2: "gpl", -3: "cc-by-nc-sa", -4: "unknown"}
+
+
 def test_wrapped_licence_notices(spark, rows):
     mit = """Copyright (c) A. Writer
 
@@ -295,6 +321,25 @@ def test_dates_written_month_first(spark):
     assert [a == b for a, b in zip(after, texts)] == [False, False, True, True]
 
 
+def test_social_security_numbers_stay_valid_and_different(spark):
+    # All values are made up for the test.
+    rng = random.Random(8)
+    made = {f"{rng.choice([1, 665, 667, 899, rng.randrange(1, 666)]):03}-{rng.randrange(1, 100):02}-{rng.randrange(1, 10_000):04}" for _ in range(4000)}
+    after = [r[0] for r in spark.createDataFrame([(m,) for m in sorted(made)], "v string").select(pseudonyms.pseudonym(F.col("v"), "k")).collect()]
+    assert len(set(after)) == len(made)
+    for value in after:
+        area, group, serial = map(int, value.split("-"))
+        assert len(value) == 11 and 0 < area < 900 and area != 666 and group and serial
+
+
+def test_phone_numbers_with_and_without_country_and_old_dates(spark):
+    # All values are made up for the test.
+    rows = ["+1 377-555-0271", "377-555-0271", "1712-03-01", "2100-01-01", "9999-12-31"]
+    after = [r[1] for r in spark.createDataFrame(list(enumerate(rows)), "i int, v string").select("i", pseudonyms.pseudonym(F.col("v"), "k")).orderBy("i").collect()]
+    assert after[0] == f"+1 {after[1]}" and after[1] != rows[1]
+    assert after[2] != rows[2] and "1700" < after[2] < "1900" and after[3] != rows[3] and "2099-11-12" < after[3] < "2300" and after[4] == rows[4]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(60).select(pseudonyms.feistel(F.floor(F.col("id") / 10), F.col("id") % 10, F.lit(6), F.lit(10), "k", F.lit("t")).alias("p"))
     assert {(r["p"]["l"], r["p"]["r"]) for r in pairs.collect()} == {(a, b) for a in range(6) for b in range(10)}
