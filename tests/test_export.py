@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import xml.etree.ElementTree as ET
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from nestloom.plans import counterparties, credit_file, loans
 from nestloom.sinks.text import read_text_lines, write_lines
 from nestloom.sources.lines import read_lines
+from nestloom.sources.xml_lines import parse_counterparty_xml
 from tests.tables import make_data_dir
 
 # Made-up counterparties and ratings for the tests.
@@ -202,3 +205,15 @@ def test_document_files_hold_every_record_once(spark, cp_data, tmp_path):
     seen = [ET.tostring(child, encoding="unicode").strip() for root in roots for child in root]
     assert {root.tag for root in roots} == {"counterparties"}
     assert sorted(ET.fromstring(x).find("id").text for x in seen) == sorted(EXPECTED_XML)
+
+
+def test_long_rating_lists_read_back_in_time(spark):
+    rating = "<rating><type> A &lt;rating&gt;</type><grade></grade><validFrom>x</validFrom><validTill>\t</validTill></rating>"
+    line = F.concat(F.lit("<counterparty><id>1 </id><name></name><type>t</type><ratings>"), F.expr(f"repeat('{rating}', cast(id as int))"),
+                    F.lit("</ratings></counterparty>"))
+    began = time.monotonic()
+    found = parse_counterparty_xml(spark.createDataFrame([(1,), (250,), (300_000,)], "id long").select(line.alias("line")))
+    rows = found.select("id", "name", "type", F.size("ratings").alias("n"), F.array_distinct("ratings").alias("ratings")).collect()
+    assert sorted(r.n for r in rows) == [1, 250, 300_000]
+    assert {(r.id, r.name, r.type, *r.ratings) for r in rows} == {("1 ", "", "t", (" A <rating>", "", "x", "\t"))}
+    assert time.monotonic() - began < 40
