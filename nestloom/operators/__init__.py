@@ -3,6 +3,7 @@
 from nestloom.operators.lookups import frequent_keys, lookup
 from nestloom.operators.nest import (
     ChildSpec,
+    attach,
     empty_list,
     group_children,
     nest,
@@ -11,4 +12,4 @@ from nestloom.operators.nest import (
 )
 from nestloom.operators.partitioning import rebalance
 
-__all__ = ["ChildSpec", "empty_list", "frequent_keys", "group_children", "lookup", "nest", "nest_many", "rebalance", "summarize"]
+__all__ = ["ChildSpec", "attach", "empty_list", "frequent_keys", "group_children", "lookup", "nest", "nest_many", "rebalance", "summarize"]

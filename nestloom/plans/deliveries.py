@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nestloom.functions.fields import strict_date
 from nestloom.plans.common import feed_lines
-from nestloom.plans.counterparties import SHOWN_RATING_FIELDS, counterparty_xml, nest_ratings_into
+from nestloom.plans.counterparties import export_records
 from nestloom.session import new_work_dir
 from nestloom.sinks.even_files import write_even_files
 from nestloom.sinks.text import write_lines, write_table
@@ -55,8 +55,7 @@ def counterparty_export_diff(spark: SparkSession, data_dir: str, since: dt.datet
     lines = landed(COUNTERPARTY).join(rated, "id", "left").withColumn("change", F.when(new, "added").when(F.col("rated"), "changed"))
     lines = lines.where("change is not null").select("line_id", "change", "id", "name", "type")
     wanted = ratings.join(lines.select(F.col("id").alias("counterpartyId")), "counterpartyId", "left_semi")
-    records = nest_ratings_into(lines, wanted, fields=SHOWN_RATING_FIELDS)
-    return records.select("line_id", "change", "id", F.size("ratings").cast("int").alias("n_ratings"), counterparty_xml(records).alias("xml"))
+    return export_records(lines, wanted)
 
 
 def counterparty_export_before(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> DataFrame:
@@ -65,8 +64,7 @@ def counterparty_export_before(spark: SparkSession, data_dir: str, before: dt.da
         lines = feed_lines(spark, data_dir, layout)
         return parse_feed(lines.where(F.col("received_at") < F.lit(before)) if before else lines, layout, keep=keep)
 
-    records = nest_ratings_into(landed(COUNTERPARTY, ("line_id",)), landed(RATING, ()), fields=SHOWN_RATING_FIELDS)
-    return records.select("line_id", "id", F.size("ratings").cast("int").alias("n_ratings"), counterparty_xml(records).alias("xml"))
+    return export_records(landed(COUNTERPARTY, ("line_id",)), landed(RATING, ()))
 
 
 def publish_counterparty_export(spark: SparkSession, data_dir: str, root: str, before: dt.datetime | None = None) -> int:

@@ -9,8 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nestloom.operators.nest import ChildSpec, group_children, nest, nest_many
-from nestloom.plans import persons
+from nestloom.operators.nest import ChildSpec, attach, group_children, nest, nest_many
+from nestloom.plans import counterparties, credit_file, persons
 from tests.tables import make_data_dir
 
 
@@ -150,3 +150,21 @@ def test_nest_equals_dictionary_model_under_any_partitioning(spark, parents, chi
     expected = sorted((i, k, sorted(model.get(k, []))) for i, k in enumerate(parents))
     got = sorted((r.row, r.id, r.vs) for r in nest(parent, child, on="id", into="vs", value="v").collect())
     assert got == expected
+
+
+def test_large_texts_are_attached_without_being_sorted_or_kept(spark):
+    parents = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "n int, id string")
+    texts = spark.createDataFrame([("a", "long"), ("c", "unused")], "k string, text string")
+    found = attach(parents, texts, "id", "k", {"text": F.lit("none")})
+    assert sorted((r.n, r.text) for r in found.collect()) == [(1, "long"), (2, "long"), (3, "none"), (4, "none")]
+    with pytest.raises(TypeError):
+        attach(parents, texts, "n", "k", {"text": F.lit("none")})
+
+
+def test_export_joins_texts_and_not_lists(spark, tmp_path):
+    data = make_data_dir(spark, str(tmp_path), counterparty_lines=["C1;a;b", "C1;c;d"], rating_lines=["C1;A;B;x;y"] * 3)
+    for query in (counterparties.counterparty_import_xml, credit_file.counterparty_credit_file_xml):
+        found = query(spark, data)
+        assert [r.n_ratings for r in found.collect()] == [3, 3]
+        joins = [x for x in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [id" in x]
+        assert joins and all("ShuffledHashJoin" in x and "BuildLeft" in x for x in joins)
