@@ -55,23 +55,23 @@ def rating_validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_ratings_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with the rating that each agency had in force for its borrower on the loan's first day.
 
-    Of several the one that began last counts. Ratings and start days meet by
-    counterparty and month, so no counterparty's ratings are all compared with
-    all of its loans.
+    Of several the one that began last counts. Of those that began on one day
+    only the one that ends last can count, so few are left of a borrower with many
+    ratings. They meet the borrower's start days as one list, and only the days
+    on which they are in force become rows.
     """
     loans = read_table(spark, data_dir, "loans").select("loan_id", "counterparty_id", "start_date")
-    first, last = loans.agg(F.min("start_date"), F.max("start_date")).first()
-    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
-    month = lambda day: F.trunc(day, "month")
-    latest = dated_ratings(spark, data_dir).where((F.col("valid_from") <= F.least("valid_till", last)) & (F.col("valid_till") >= first))
-    latest = latest.groupBy(*_SERIES, "valid_from", "valid_till").agg(F.max(F.struct("line_id", "grade")).alias("line"))
-    months = F.sequence(month(F.greatest("valid_from", first)), month(F.least("valid_till", last)), F.expr("interval 1 month"))
-    monthly = latest.withColumn("month", F.explode(months)).withColumnRenamed("counterpartyId", "counterparty_id")
-    days = loans.select("counterparty_id", "start_date").distinct().withColumn("month", month("start_date"))
-    in_force = days.join(monthly, ["counterparty_id", "month"]).where("start_date between valid_from and valid_till")
-    in_force = in_force.groupBy("counterparty_id", "start_date", "agency").agg(F.max(F.struct("valid_from", "valid_till", "line")).alias("r"))
-    return loans.join(in_force, ["counterparty_id", "start_date"], "left").select(
-        "loan_id", "agency", F.col("r.line.grade").alias("grade"), "r.valid_from", "r.valid_till"
+    days = loans.groupBy("counterparty_id").agg(F.collect_set("start_date").alias("days"))
+    last = dated_ratings(spark, data_dir).where("valid_from <= valid_till").groupBy(*_SERIES, "valid_from").agg(
+        F.max(F.struct("valid_till", "line_id", "grade")).alias("line")
+    )
+    rated = last.withColumnRenamed("counterpartyId", "counterparty_id").join(days, "counterparty_id")
+    in_force = F.filter("days", lambda day: day.between(F.col("valid_from"), F.col("line.valid_till")))
+    in_force = rated.select("counterparty_id", "agency", "valid_from", F.explode(in_force).alias("start_date"))
+    in_force = in_force.groupBy("counterparty_id", "start_date", "agency").agg(F.max("valid_from").alias("valid_from"))
+    in_force = in_force.withColumnRenamed("counterparty_id", "counterpartyId").join(last, [*_SERIES, "valid_from"])
+    return loans.join(in_force.withColumnRenamed("counterpartyId", "counterparty_id"), ["counterparty_id", "start_date"], "left").select(
+        "loan_id", "agency", F.col("line.grade").alias("grade"), "valid_from", F.col("line.valid_till").alias("valid_till")
     )
 
 

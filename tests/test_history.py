@@ -123,3 +123,13 @@ def test_jobs_from_text_files(spark, scratch):
     ]
     assert rows(spark.read.text(folder("text"))) == [("Person(id=7, forename=Ada, surname=Roth, knowledge=[KnowledgeItem(personId=7, name=SQL, level=Expert)], interests=[Go])",)]
     assert rows(spark.read.parquet(folder("bad-persons")), "file_name", "line_no", "reason") == [("i.csv", 2, "too_few_fields"), ("p.csv", 1, "bad_integer")]
+
+
+def test_a_rating_meets_only_the_start_days_of_its_borrower(spark, tmp_path):
+    lines = ["C1;A;long;2001-01-01;2030-12-31", "C1;a;short;2001-01-01;2001-02-01", "C1;A;late;2010-01-01;2010-01-31", "C2;A;other;2001-01-01;2030-12-31"]
+    starts = [dt.date(2001, 1, 15), dt.date(2010, 1, 31), dt.date(2010, 2, 1), dt.date(2031, 1, 1)]
+    data = make_data_dir(spark, str(tmp_path), rating_lines=lines, loans=[(i, day, None, "C1", None, None) for i, day in enumerate(starts)])
+    found = ratings.loan_ratings_at_start(spark, data)
+    assert sorted((r.loan_id, r.grade) for r in found.collect()) == [(0, "long"), (1, "late"), (2, "long"), (3, None)]
+    # no row for each month of a rating
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()
