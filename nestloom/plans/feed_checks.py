@@ -27,6 +27,9 @@ from nestloom.sources.feeds import (
     quarantine,
 )
 
+#: A task of the validation report looks up the files of about so many lines.
+LINES_A_TASK = 250_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -154,9 +157,11 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("received_at").alias("received_at"),
     )
     # Only the number of each text's first line is kept; its file is looked up afterwards.
-    first_lines = r.groupBy("feed", "line").agg(F.min("line_id").alias("line_id"))
+    # Sorted numbers and file names take far more memory than they do in a shuffle, so lines are counted, not bytes.
+    tasks = 1 + r.count() // LINES_A_TASK
+    first_lines = r.groupBy("feed", "line").agg(F.min("line_id").alias("line_id")).repartition(tasks, "feed", "line_id")
     first_seen = (
-        first_lines.join(r.select("feed", "line_id", "file_name"), ["feed", "line_id"])
+        first_lines.join(r.select("feed", "line_id", "file_name").repartition(tasks, "feed", "line_id"), ["feed", "line_id"])
         .groupBy(F.col("feed").alias("_feed"), F.col("file_name").alias("_first_file"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
     )

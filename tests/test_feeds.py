@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from nestloom.plans import feed_checks
 from nestloom.sources.feeds import COUNTERPARTY, PERSON, RATING, parse_feed, quarantine
 from tests.tables import LINE_SCHEMA, line_rows, make_data_dir
@@ -71,3 +73,14 @@ def test_validation_report_counts_repeats_across_files(spark, tmp_path):
     a, b = report["persons_a.csv"], report["persons_b.csv"]
     assert (a.lines, a.valid, a.too_few_fields, a.bad_integer, a.blank, a.repeats) == (3, 2, 1, 0, 1, 1)
     assert (b.lines, b.valid, b.too_few_fields, b.bad_integer, b.blank, b.repeats) == (3, 1, 1, 1, 1, 1)
+
+
+def test_validation_report_deals_first_lines_to_tasks_by_their_count(spark, tmp_path, monkeypatch):
+    """Ten made-up lines at two for each task: six tasks look them up, and the counts stay right."""
+    monkeypatch.setattr(feed_checks, "LINES_A_TASK", 2)
+    lines = [f"C{i % 4};made up;Bank" for i in range(10)]
+    data = make_data_dir(spark, str(tmp_path), counterparty_lines=line_rows(lines[:5], "a", 1) + line_rows(lines[5:], "b", 6))
+    report = feed_checks.feed_validation_report(spark, data)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(feed#\d+, line_id#\d+L, 6\), REPARTITION_BY_NUM", plan)) == 2
+    assert {r.file_name: (r.lines, r.repeats) for r in report.collect()} == {"a": (5, 1), "b": (5, 5)}
