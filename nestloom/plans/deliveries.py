@@ -43,7 +43,8 @@ def counterparty_export_diff(spark: SparkSession, data_dir: str, since: dt.datet
     """The lines of the counterparty export at ``until`` that are new or different since ``since``.
 
     A line changes only if a rating for its id landed between, so only the
-    records of such ids are built, and only once.
+    records of such ids are built, and only once. Ratings are not joined before
+    they are grouped, as a task would then sort all ratings of a hot id.
     """
     def landed(layout):
         lines = feed_lines(spark, data_dir, layout).where(F.col("received_at") < F.lit(until))
@@ -54,8 +55,7 @@ def counterparty_export_diff(spark: SparkSession, data_dir: str, since: dt.datet
     rated = ratings.where(new).select(F.col("counterpartyId").alias("id")).distinct().withColumn("rated", F.lit(True))
     lines = landed(COUNTERPARTY).join(rated, "id", "left").withColumn("change", F.when(new, "added").when(F.col("rated"), "changed"))
     lines = lines.where("change is not null").select("line_id", "change", "id", "name", "type")
-    wanted = ratings.join(lines.select(F.col("id").alias("counterpartyId")), "counterpartyId", "left_semi")
-    return export_records(lines, wanted)
+    return export_records(lines, ratings)
 
 
 def counterparty_export_before(spark: SparkSession, data_dir: str, before: dt.datetime | None = None) -> DataFrame:

@@ -76,6 +76,13 @@ def test_export_difference_turns_one_export_into_the_other(spark, sf_small, scra
     assert sorted(r.value for r in spark.read.text(scratch + "/diff").collect()) == sorted(r.xml for r in diff)
 
 
+def test_export_difference_groups_ratings_before_they_are_shuffled(spark, sf_small):
+    """A hot id's ratings then arrive as a few lists, and no task has to sort them for a join first."""
+    plan = deliveries.counterparty_export_diff(spark, sf_small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    (whole,) = (i for i, line in enumerate(plan) if "ObjectHashAggregate" in line and "[collect_list" in line)
+    assert "Exchange hashpartitioning" in plan[whole + 1] and "[partial_collect_list" in plan[whole + 2]
+
+
 def test_late_files(spark, scratch):
     soon, late = dt.datetime(2020, 1, 2), dt.datetime(2020, 3, 1)
     data = make_data_dir(
