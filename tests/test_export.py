@@ -81,6 +81,16 @@ def test_rerun_with_fewer_files_leaves_only_the_second_output(spark, cp_data, tm
     assert sorted(r.line for r in read_text_lines(spark, out).collect()) == sorted(EXPECTED_XML.values())
 
 
+def test_compressed_import_reads_back_fewer_bytes_than_its_longest_line(spark, tmp_path):
+    data = make_data_dir(spark, str(tmp_path / "d"), counterparty_lines=["C1;a;b", "C2;c;d"],
+                         rating_lines=[f"C1;AgencyA;B;{day};x" for day in range(2000)])
+    out = tmp_path / "xml"
+    counterparties.import_counterparties(spark, data, str(out), partitions=1, compression="gzip")
+    lines = sorted(r.line for r in read_text_lines(spark, str(out)).collect())
+    assert lines == sorted(r.xml for r in counterparties.counterparty_import_xml(spark, data).collect())
+    assert sum(f.stat().st_size for f in out.glob("part-*")) < max(map(len, lines)) / 5
+
+
 def test_quarantine_table_written_with_the_import(spark, tmp_path):
     data = make_data_dir(spark, str(tmp_path / "d"), counterparty_lines=["C1;a;b", "C2;short"],
                          rating_lines=["C1;A;B;x;y", "C1;A;B;x;"])
