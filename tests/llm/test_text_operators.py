@@ -219,6 +219,31 @@ def test_passages_inside_long_lines(spark):
         assert {r["keep"] for r in found if r["doc_id"] == i} == {i % 2 == 0} and {r["line"] for r in found if r["doc_id"] == i} == {1}
 
 
+def test_passages_with_changed_words_or_line_breaks(spark):
+    """Passages inside different texts, with every 20th word changed or other line breaks; 40 common words are too few."""
+    rng = random.Random(15)
+    rows = []
+    for k in range(20):
+        passage = words(rng, 100 if k < 15 else 40).split()
+        other = list(passage)
+        if k % 2:
+            other[10::20] = words(rng, len(other[10::20])).split()
+        else:
+            passage[9::10] = [w + "\n" for w in passage[9::10]]
+            other[4::10] = [w + "\n" for w in other[4::10]]
+        for i, part in ((2 * k, passage), (2 * k + 1, other)):
+            rows.append((i, f"{words(rng, 5)}\n\n{words(rng, 70)} {' '.join(part)} {words(rng, 70)}"))
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r["doc_id"] for r in found} == set(range(30))
+    assert {(r["class_docs"], r["keep"]) for r in found} == {(2, True), (2, False)}
+    piece = collections.defaultdict(set)
+    for r in found:
+        lines = dict(rows)[r["doc_id"]].split("\n")
+        text = " ".join(lines[r["line"] :]).split()
+        piece[r["class_id"]].add(" ".join(text[r["first_word"] : r["first_word"] + r["n_words"]]))
+    assert all(len(texts) == 1 for texts in piece.values())
+
+
 def test_repeated_paragraphs_equal_brute_force(spark):
     rng = random.Random(14)
     base = [words(rng, rng.randrange(10, 48)).split() for _ in range(12)]
